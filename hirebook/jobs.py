@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirebook.operators import billing
+from pyspark.sql import functions as F
+
+from hirebook.functions.validation import CLOSE_ACTIONS
+from hirebook.operators import accounts, billing, catalog, orders as order_ops, stock
+from hirebook.plans import closing, orders, products, registry, status_updates
+from hirebook.sources import requests
 from hirebook.sources.tables import Tables
 
 # Default parameters of the ready-to-run jobs.
@@ -17,6 +22,24 @@ AS_OF = "2026-01-01T00:00:00+00:00"
 SERIES_FIRST_DAY = "2025-06-01"
 SERIES_LAST_DAY = "2025-06-30"
 TOP_K = 10
+UTILIZATION_WINDOW = ("2025-01-01T00:00:00+00:00", "2026-07-01T00:00:00+00:00")
+LISTING_BASE_URL = "https://rentals.example/products/"
+ATTRIBUTE_TYPE = "brand"
+STOCK_API = "stock"
+STOCK_FILTERS = {"brand": "Pelloq", "item_code": "%25%", "category": "DAMAGED"}
+PAGE_LIMIT, PAGE_OFFSET = "50", "100"
+LATEST_SUB_CODE = "diesel_gen_10kva"
+LINE_JOINS = [
+    {"table": "rental_orders", "left": "order_id", "right": "delivery_id", "how": "inner"},
+    {"table": "stock_units", "left": "item_id", "right": "item_id", "how": "left"},
+]
+LINE_PREDICATES = [("rental_orders.status", "=", "INITIATED"), ("rental_lines.rent_amount", ">", "0")]
+LINE_COLUMNS = [
+    ("rental_lines.delivery_item_id", "delivery_item_id"), ("rental_lines.order_id", "order_id"),
+    ("rental_lines.item_id", "item_id"), ("rental_lines.customer_id", "customer_id"),
+    ("rental_orders.status", "order_status"), ("stock_units.brand", "brand"),
+    ("rental_lines.status", "line_status"),
+]
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -74,3 +97,262 @@ def open_orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_accrual_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.daily_accrual_series(_t(spark, tables_dir).rental_lines, SERIES_FIRST_DAY, SERIES_LAST_DAY)
+
+
+# Orders ---------------------------------------------------------------------------------
+
+def add_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.add_orders(_t(spark, tables_dir).request_log)
+
+
+def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.validate_orders(_t(spark, tables_dir).request_log)
+
+
+def append_order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.append_order_headers(_t(spark, tables_dir).request_log)
+
+
+def append_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.append_order_lines(_t(spark, tables_dir).request_log)
+
+
+def mark_items_rented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return orders.mark_items_rented(t.request_log, t.stock_units)
+
+
+def _close_targets(t: Tables, actions: list[str]) -> DataFrame:
+    """Order ids named by decodable close requests with one of the given actions."""
+    closes = closing.close_requests(t.request_log)
+    return closes.filter(F.col("decoded") & F.col("action").isin(actions)).select("order_id")
+
+
+def close_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return closing.close_orders(t.request_log, t.rental_lines)
+
+
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    ids = closing.close_requests(t.request_log).filter("decoded").select("order_id")
+    return order_ops.order_lines(t.rental_lines, ids)
+
+
+def delete_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return order_ops.delete_order_lines(t.rental_lines, _close_targets(t, ["DELETE"])).select(
+        "delivery_item_id", "order_id", "item_id", "status")
+
+
+def release_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    released = order_ops.release_items(t.stock_units, t.rental_lines, _close_targets(t, CLOSE_ACTIONS))
+    return released.select("item_id", "category", "status", "changed")
+
+
+def approx_distinct_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_ops.approx_distinct_renters(_t(spark, tables_dir).rental_orders)
+
+
+# Stock and catalogue --------------------------------------------------------------------
+
+def add_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return products.add_products(t.request_log, t.stock_units)
+
+
+def validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.validate_products(_t(spark, tables_dir).request_log)
+
+
+def register_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return products.register_attributes(t.request_log, t.attribute_dict)
+
+
+def attribute_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return products.attribute_exists(t.request_log, t.attribute_dict)
+
+
+def latest_item_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.latest_item_sequence(_t(spark, tables_dir).stock_units)
+
+
+def allocate_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return products.allocate_item_codes(t.request_log, t.stock_units)
+
+
+def format_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.format_item_codes(_t(spark, tables_dir).stock_units)
+
+
+def append_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    made = products.add_products(t.request_log, t.stock_units)
+    return products.append_items(t.stock_units, made).select(
+        "item_id", "item_code", "sub_code", "created_at", "item_seq", "status")
+
+
+def attributes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.attributes_by_type(_t(spark, tables_dir).attribute_dict, ATTRIBUTE_TYPE)
+
+
+def attribute_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.attribute_name_variants(_t(spark, tables_dir).attribute_dict)
+
+
+def product_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return catalog.product_listing(t.catalog_products, t.merchants, LISTING_BASE_URL)
+
+
+def validate_product_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.validate_product_updates(_t(spark, tables_dir).request_log)
+
+
+def fleet_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.fleet_status_summary(_t(spark, tables_dir).stock_units)
+
+
+def duplicate_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.duplicate_item_codes(_t(spark, tables_dir).stock_units)
+
+
+def stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.stock_reconciliation(t.stock_units, t.rental_lines, AS_OF)
+
+
+def item_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.item_utilization(t.stock_units, t.rental_lines, *UTILIZATION_WINDOW, AS_OF)
+
+
+def double_booked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.double_booked_items(_t(spark, tables_dir).rental_lines, AS_OF)
+
+
+def idle_time_between_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.idle_time_between_rentals(_t(spark, tables_dir).rental_lines, AS_OF)
+
+
+def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.revenue_by_brand(t.rental_lines, t.stock_units, AS_OF)
+
+
+def rental_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stock.rental_duration_quantiles(t.rental_lines, t.stock_units, AS_OF)
+
+
+# Stored queries and updates -------------------------------------------------------------
+
+def _entity_tables(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in
+            ["stock_units", "rental_orders", "rental_lines", "catalog_products", "attribute_dict", "accounts"]}
+
+
+def parse_api_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.parse_api_specs(_t(spark, tables_dir).api_specs)
+
+
+def dynamic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    filtered = registry.dynamic_filter(t.stock_units, t.api_specs, STOCK_API, STOCK_FILTERS)
+    return filtered.select("item_id", "item_code", "brand", "category", "status", "sub_code")
+
+
+def named_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return registry.named_query(spark, t.api_registry, t.api_specs, _entity_tables(t), STOCK_API,
+                                {"category": "DAMAGED"}, PAGE_LIMIT, PAGE_OFFSET)
+
+
+def joined_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return registry.joined_filter(t.rental_lines, "rental_lines",
+                                  {"rental_orders": t.rental_orders, "stock_units": t.stock_units},
+                                  LINE_JOINS, LINE_PREDICATES, LINE_COLUMNS)
+
+
+def paginate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units = _t(spark, tables_dir).stock_units.select("item_id")
+    return registry.paginate(units, ["item_id"], PAGE_LIMIT, PAGE_OFFSET)
+
+
+def latest_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units = _t(spark, tables_dir).stock_units
+    return registry.latest_row(units, "sub_code", LATEST_SUB_CODE, "created_at", ["item_code", "item_id"]) \
+        .select("item_id", "item_code", "sub_code", "created_at")
+
+
+def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    targets = {"stock_units": t.stock_units, "rental_orders": t.rental_orders, "rental_lines": t.rental_lines}
+    return status_updates.apply_status_updates(t.request_log, t.api_specs, targets)
+
+
+# Request log ----------------------------------------------------------------------------
+
+def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.ingest_requests(_t(spark, tables_dir).request_log)
+
+
+# Accounts -------------------------------------------------------------------------------
+
+def _request_emails(t: Tables) -> DataFrame:
+    """Emails named by decodable sign-up and profile requests."""
+    signups = requests.decode_requests(t.request_log, "register").filter("decoded").select("email")
+    patches = requests.decode_requests(t.request_log, "patchUser").filter("decoded").select("email")
+    return signups.unionByName(patches)
+
+
+def check_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.check_contacts(_t(spark, tables_dir).accounts)
+
+
+def verified_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.verified_users(t.accounts, _request_emails(t))
+
+
+def user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.user_ids(t.accounts, _request_emails(t))
+
+
+def validate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.validate_accounts(_t(spark, tables_dir).request_log)
+
+
+def new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.new_users(t.request_log, t.accounts)
+
+
+def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.register_users(t.request_log, t.accounts)
+
+
+def patch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.patch_users(t.request_log, t.accounts)
+
+
+def match_otp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.match_otp(_t(spark, tables_dir).otp_events)
+
+
+def verify_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.verify_users(t.accounts, t.otp_events)
+
+
+def verify_otp_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return accounts.verify_otp_codes(t.otp_events, t.accounts)
