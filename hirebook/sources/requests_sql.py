@@ -72,7 +72,8 @@ def field_value(kind: str, j: str, path: str) -> str:
 
 def decoded_route(route: str) -> str:
     """A SELECT of one route's rows: request_seq, received_at, decoded, error, fields."""
-    fields = ", ".join(f"{field_value(k, 'jv', '$.' + n)} AS {n}" for n, k in ROUTE_FIELDS[route] if k != LINES)
+    fields = ", ".join(f"CASE WHEN err IS NULL THEN {field_value(k, 'jv', '$.' + n)} END AS {n}"
+                       for n, k in ROUTE_FIELDS[route] if k != LINES)
     if any(k == LINES for _, k in ROUTE_FIELDS[route]):
         fields += ", CAST(json_extract(jv, '$.items') AS JSON) AS items_json"
     return (f"SELECT request_seq, received_at, err IS NULL AS decoded, err AS error, {fields} FROM ("
