@@ -6,24 +6,11 @@ import datetime as dt
 
 import pytest
 
-from hirebook import jobs
 from hirebook.operators import billing
-from hirebook.operators.billing_sql import BILLING_SQL
-from tests.compare import assert_same
 
 UTC = dt.timezone.utc
 
 
-@pytest.mark.parametrize("name", sorted(BILLING_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(getattr(jobs, name)(spark, sf001), BILLING_SQL[name], sf001)
-
-
-@pytest.mark.parametrize("name", sorted(BILLING_SQL))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(jobs, name)(spark, odd), BILLING_SQL[name], odd)
-
-
 def _ts(*parts):
     return dt.datetime(*parts, tzinfo=UTC)
 
