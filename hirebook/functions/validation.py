@@ -35,51 +35,54 @@ def undecodable_errors() -> Column:
     return F.array(error("body", "invalid request")).cast(ERROR_TYPE)
 
 
-def order_errors() -> Column:
-    return errors_of((~F.col("status").isin(ORDER_STATUSES), "Status", "Enter valid status"))
+def order_errors(c=F.col) -> Column:
+    return errors_of((~c("status").isin(ORDER_STATUSES), "Status", "Enter valid status"))
 
 
-def product_errors() -> Column:
+def product_errors(c=F.col) -> Column:
     return errors_of(
-        (F.col("name") == "", "name", "Name is required"),
-        (F.col("category") == "", "category", "Category is required"),
-        (F.col("units") <= 0, "unit", "Unit must be greater than zero"),
-        (~F.col("category").isin(ITEM_CATEGORIES), "CATEGORY", "Give valid Category"),
-        (F.col("description") == "", "description", "Description is required"),
+        (c("name") == "", "name", "Name is required"),
+        (c("category") == "", "category", "Category is required"),
+        (c("units") <= 0, "unit", "Unit must be greater than zero"),
+        (~c("category").isin(ITEM_CATEGORIES), "CATEGORY", "Give valid Category"),
+        (c("description") == "", "description", "Description is required"),
     )
 
 
-def product_update_errors() -> Column:
+def product_update_errors(c=F.col) -> Column:
     return errors_of(
-        (~F.col("clrdis").isin(YES_NO), "ClearDiscount", "Should be Valid Yes or No"),
-        (~F.col("clrunit").isin(YES_NO), "ClearUnit", "Should be Valid Yes or No"),
-        (~F.col("p_status").isin(YES_NO), "Clear ProductStatus", "Should be Valid Yes or No"),
-        (F.col("pid") == "", "Product id", "Product id id null"),
+        (~c("clrdis").isin(YES_NO), "ClearDiscount", "Should be Valid Yes or No"),
+        (~c("clrunit").isin(YES_NO), "ClearUnit", "Should be Valid Yes or No"),
+        (~c("p_status").isin(YES_NO), "Clear ProductStatus", "Should be Valid Yes or No"),
+        (c("pid") == "", "Product id", "Product id id null"),
     )
 
 
-def address_errors() -> Column:
+def address_errors(c=F.col) -> Column:
     return errors_of(
-        (F.octet_length("pin") != 6, "Pincode", "invalid pincode"),
-        (F.octet_length("address1") < 3, "Address1", "invalid address"),
-        (F.octet_length("address2") < 3, "Address2", "invalid address"),
-        (F.octet_length("address3") < 3, "Address3", "invalid address"),
-        (F.octet_length("country") < 2, "Country", "invalid Country"),
-        (F.octet_length("state") < 2, "State", "invalid State"),
+        (F.octet_length(c("pin")) != 6, "Pincode", "invalid pincode"),
+        (F.octet_length(c("address1")) < 3, "Address1", "invalid address"),
+        (F.octet_length(c("address2")) < 3, "Address2", "invalid address"),
+        (F.octet_length(c("address3")) < 3, "Address3", "invalid address"),
+        (F.octet_length(c("country")) < 2, "Country", "invalid Country"),
+        (F.octet_length(c("state")) < 2, "State", "invalid State"),
     )
 
 
-def account_errors() -> Column:
+def account_errors(c=F.col) -> Column:
     return errors_of(
-        (F.octet_length("firstname") < 2, "first_name", "invalid first name"),
-        (F.octet_length("password") < 6, "password", "password must be greater than 6"),
+        (F.octet_length(c("firstname")) < 2, "first_name", "invalid first name"),
+        (F.octet_length(c("password")) < 6, "password", "password must be greater than 6"),
     )
 
 
-def account_first_failure() -> Column:
-    """The first of: missing values, invalid email, invalid phone number; else NULL."""
-    missing = ((F.col("firstname") == "") | (F.col("email") == "") | (F.col("password") == "")
-               | (F.col("phone") == ""))
+def account_first_failure(c=F.col) -> Column:
+    """The first of: missing values, invalid email, invalid phone number; else NULL.
+
+    ``c`` maps a field name to its column, so the rules can read a struct's fields too.
+    """
+    missing = ((c("firstname") == "") | (c("email") == "") | (c("password") == "")
+               | (c("phone") == ""))
     return (F.when(missing, F.lit("missing values"))
-            .when(~email_valid(F.col("email")), F.lit("invalid email"))
-            .when(~phone_valid(F.col("phone")), F.lit("invalid phone number")))
+            .when(~email_valid(c("email")), F.lit("invalid email"))
+            .when(~phone_valid(c("phone")), F.lit("invalid phone number")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirebook.functions.validation import CLOSE_ACTIONS
-from hirebook.operators import accounts, billing, catalog, orders as order_ops, stock
+from hirebook.operators import accounts, billing, catalog, orders as order_ops, request_log, stock
 from hirebook.plans import closing, orders, products, registry, status_updates
 from hirebook.sources import requests
 from hirebook.sources.tables import Tables
@@ -22,6 +22,7 @@ AS_OF = "2026-01-01T00:00:00+00:00"
 SERIES_FIRST_DAY = "2025-06-01"
 SERIES_LAST_DAY = "2025-06-30"
 TOP_K = 10
+LATE_THRESHOLD_US = 600_000_000
 UTILIZATION_WINDOW = ("2025-01-01T00:00:00+00:00", "2026-07-01T00:00:00+00:00")
 LISTING_BASE_URL = "https://rentals.example/products/"
 ATTRIBUTE_TYPE = "brand"
@@ -302,6 +303,22 @@ def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.ingest_requests(_t(spark, tables_dir).request_log)
 
 
+def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_log.request_retries(_t(spark, tables_dir).request_log)
+
+
+def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_log.late_requests(_t(spark, tables_dir).request_log, LATE_THRESHOLD_US)
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_log.reject_summary(_t(spark, tables_dir).request_log)
+
+
+def validate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_log.validate_addresses(_t(spark, tables_dir).request_log)
+
+
 # Accounts -------------------------------------------------------------------------------
 
 def _request_emails(t: Tables) -> DataFrame:
