@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hirebook.functions.validation import CLOSE_ACTIONS
 from hirebook.operators import accounts, billing, catalog, orders as order_ops, request_log, stock
-from hirebook.plans import closing, orders, products, registry, status_updates
-from hirebook.sources import requests
+from hirebook.plans import closing, notifications, orders, products, registry, status_updates
+from hirebook.sources import requests, sinks, uploads
 from hirebook.sources.tables import Tables
 
 # Default parameters of the ready-to-run jobs.
@@ -373,3 +373,18 @@ def verify_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verify_otp_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return accounts.verify_otp_codes(t.otp_events, t.accounts)
+
+
+# Outputs --------------------------------------------------------------------------------
+
+def render_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return notifications.render_notifications(t.request_log, t.rental_orders, t.rental_lines)
+
+
+def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sinks.export_results_json(_t(spark, tables_dir).rental_lines)
+
+
+def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.stored_names(_t(spark, tables_dir).uploads)
