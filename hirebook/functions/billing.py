@@ -35,8 +35,11 @@ def resolved_placed(placed_at: Column, as_of: Column) -> Column:
     return F.coalesce(placed_at, as_of)
 
 
-def resolved_returned(returned_at: Column, returned_str: Column, as_of: Column) -> Column:
-    source = returned_source(returned_at, returned_str)
+def resolved_returned(returned_at: Column, returned_str: Column, as_of: Column,
+                      source: Column | None = None) -> Column:
+    """The resolved return time; ``source`` may pass an already computed returned_source."""
+    if source is None:
+        source = returned_source(returned_at, returned_str)
     return (F.when(source == "timestamp", returned_at)
             .when(source == "text", utc_midnight(strict_date(returned_str)))
             .when(source == "unparseable", plus_micros(as_of, DAY_US)))
@@ -59,7 +62,8 @@ def resolve_dates(df: DataFrame, as_of) -> DataFrame:
     as_of = ts_literal(as_of)
     return (df.withColumn("returned_source", returned_source(F.col("returned_at"), F.col("returned_str")))
               .withColumn("placed", resolved_placed(F.col("placed_at"), as_of))
-              .withColumn("returned", resolved_returned(F.col("returned_at"), F.col("returned_str"), as_of)))
+              .withColumn("returned", resolved_returned(F.col("returned_at"), F.col("returned_str"), as_of,
+                                                        F.col("returned_source"))))
 
 
 def price(df: DataFrame, as_of) -> DataFrame:

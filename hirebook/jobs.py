@@ -15,7 +15,11 @@ from hirebook.functions.validation import CLOSE_ACTIONS
 from hirebook.operators import accounts, billing, catalog, orders as order_ops, request_log, stock
 from hirebook.plans import closing, notifications, orders, products, registry, status_updates
 from hirebook.sources import requests, sinks, uploads
+from hirebook.session import apply_defaults
 from hirebook.sources.tables import Tables
+from hirebook.streaming import closing as stream_closing, ingest as stream_ingest
+from hirebook.streaming import orders as stream_order_jobs, otp as stream_otp_jobs
+from hirebook.streaming import status_updates as stream_updates
 
 # Default parameters of the ready-to-run jobs.
 AS_OF = "2026-01-01T00:00:00+00:00"
@@ -44,6 +48,7 @@ LINE_COLUMNS = [
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
+    apply_defaults(spark)
     return Tables(spark, tables_dir)
 
 
@@ -388,3 +393,34 @@ def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.stored_names(_t(spark, tables_dir).uploads)
+
+
+# Streams --------------------------------------------------------------------------------
+# Each runs to the end of the available input and keeps its checkpoint and outputs under
+# the session's checkpoint folder, so a rerun resumes instead of starting over.
+
+def stream_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_ingest.stream_request_ingest(spark, _t(spark, tables_dir).path("request_log"))
+
+
+def stream_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_order_jobs.stream_orders(spark, _t(spark, tables_dir).path("request_log")).outcomes
+
+
+def stream_accruals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_order_jobs.stream_accruals(spark, _t(spark, tables_dir).path("request_log"))
+
+
+def stream_close_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stream_closing.stream_close_orders(spark, t.path("request_log"), t.rental_lines, t.stock_units).outcomes
+
+
+def stream_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    targets = {"stock_units": t.stock_units, "rental_orders": t.rental_orders, "rental_lines": t.rental_lines}
+    return stream_updates.stream_status_updates(spark, t.path("request_log"), t.api_specs, targets).changes
+
+
+def stream_otp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_otp_jobs.stream_otp(spark, _t(spark, tables_dir).path("otp_events"))

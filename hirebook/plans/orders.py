@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirebook.functions import billing, validation
 from hirebook.functions.ids import stable_id
+from hirebook.functions.timeutil import whole_days
 from hirebook.sources.requests import decode_requests
 from hirebook.sources.tables import RENTAL_LINES, RENTAL_ORDERS, STOCK_UNITS
 
@@ -23,20 +24,33 @@ OUTCOME_COLUMNS = ["request_seq", "accepted", "reason", "delivery_id", "customer
                    "line_count", "generated_total", "current_total", "placed_at"]
 
 
-def _price_line(e: Column, as_of: Column) -> Column:
-    placed = billing.resolved_placed(e["placed_at"], as_of)
-    returned = billing.resolved_returned(e["returned_at"], e["returned_str"], as_of)
-    has_return = returned.isNotNull()
-    days_total = billing.days_total(placed, returned)
-    days_so_far = billing.days_so_far(placed, returned, as_of)
+def _resolve_line(e: Column, as_of: Column) -> Column:
+    """A requested line with its resolved start and return (first of two pricing stages)."""
+    source = billing.returned_source(e["returned_at"], e["returned_str"])
     return F.struct(
         e["item_newid"].alias("item_id"), e["returned_str"].alias("returned_str"), e["status"].alias("status"),
         e["condition_out"].alias("condition_out"), e["condition_in"].alias("condition_in"),
-        e["rent_amount"].alias("rent_amount"),
-        F.when(has_return, e["rent_amount"] * days_total).otherwise(e["generated_amount"]).alias("generated_amount"),
-        F.when(has_return, e["rent_amount"] * days_so_far).otherwise(e["current_amount"]).alias("current_amount"),
-        e["before_images"].alias("before_images"), e["after_images"].alias("after_images"),
-        placed.alias("placed_at"), returned.alias("returned_at"))
+        e["rent_amount"].alias("rent_amount"), e["generated_amount"].alias("generated_amount"),
+        e["current_amount"].alias("current_amount"), e["before_images"].alias("before_images"),
+        e["after_images"].alias("after_images"),
+        billing.resolved_placed(e["placed_at"], as_of).alias("placed_at"),
+        billing.resolved_returned(e["returned_at"], e["returned_str"], as_of, source).alias("returned_at"))
+
+
+def _amounts(placed: Column, returned: Column, rent: Column, generated: Column, current: Column,
+             as_of: Column) -> tuple[Column, Column]:
+    """Contract and accrued amounts of a resolved line (second pricing stage)."""
+    has_return = returned.isNotNull()
+    total = F.greatest(F.lit(1).cast("long"), whole_days(placed, returned))
+    so_far = F.when(as_of > returned, total).otherwise(F.greatest(F.lit(1).cast("long"), whole_days(placed, as_of)))
+    return (F.when(has_return, rent * total).otherwise(generated),
+            F.when(has_return, rent * so_far).otherwise(current))
+
+
+def _line_amounts(r: Column, as_of: Column) -> Column:
+    gen, cur = _amounts(r["placed_at"], r["returned_at"], r["rent_amount"], r["generated_amount"],
+                        r["current_amount"], as_of)
+    return F.struct(gen.alias("generated_amount"), cur.alias("current_amount"))
 
 
 def decoded_orders(log: DataFrame) -> DataFrame:
@@ -54,21 +68,25 @@ def judged_orders(log: DataFrame) -> DataFrame:
     """One row per request with the acceptance verdict, its id and its priced lines."""
     rows = decoded_orders(log)
     accepted = F.col("decoded") & F.col("valid")
-    priced = F.transform(F.col("items"), lambda e: _price_line(e, F.col("received_at")))
     zero = F.lit(0).cast("long")
-    return rows.select(
+    resolved = rows.withColumn(
+        "_resolved", F.transform(F.col("items"), lambda e: _resolve_line(e, F.col("received_at"))))
+    staged = resolved.withColumn(
+        "_amounts", F.transform(F.col("_resolved"), lambda r: _line_amounts(r, F.col("received_at"))))
+    return staged.select(
         "request_seq", "received_at",
         accepted.alias("accepted"),
         F.when(~F.col("decoded"), F.lit("decode")).when(~accepted, F.lit("status")).alias("reason"),
         F.when(accepted, stable_id("order", F.col("request_seq"))).alias("delivery_id"),
         "customer_id", "inventory_id", "status", "contact_name", "contact_number", "shipping_address",
         "advance_amount",
-        F.when(accepted, priced).alias("lines"),
+        F.when(accepted, F.col("_resolved")).alias("lines"),
+        F.when(accepted, F.col("_amounts")).alias("amounts"),
     ).withColumn("line_count", F.when(F.col("accepted"), F.size("lines").cast("long"))) \
      .withColumn("generated_total", F.when(F.col("accepted"), F.aggregate(
-         "lines", zero, lambda acc, x: acc + x["generated_amount"]))) \
+         "amounts", zero, lambda acc, x: acc + x["generated_amount"]))) \
      .withColumn("current_total", F.when(F.col("accepted"), F.aggregate(
-         "lines", zero, lambda acc, x: acc + x["current_amount"])))
+         "amounts", zero, lambda acc, x: acc + x["current_amount"])))
 
 
 def add_orders(log: DataFrame) -> DataFrame:
@@ -95,17 +113,24 @@ def new_headers(log: DataFrame) -> DataFrame:
 
 
 def new_lines(log: DataFrame) -> DataFrame:
-    """One row per line of an accepted request, inheriting the header's ids."""
+    """One row per line of an accepted request, inheriting the header's ids.
+
+    Lines are exploded with their resolved times and priced as plain columns afterwards.
+    """
     judged = judged_orders(log).filter("accepted")
-    exploded = judged.select("request_seq", "delivery_id", "customer_id", "inventory_id",
+    exploded = judged.select("request_seq", "received_at", "delivery_id", "customer_id", "inventory_id",
                              F.posexplode("lines").alias("line_pos", "line"))
-    return exploded.select(
+    flat = exploded.select("request_seq", "received_at", "delivery_id", "customer_id", "inventory_id",
+                           "line_pos", "line.*")
+    gen, cur = _amounts(F.col("placed_at"), F.col("returned_at"), F.col("rent_amount"),
+                        F.col("generated_amount"), F.col("current_amount"), F.col("received_at"))
+    return flat.select(
         "request_seq", F.col("line_pos").cast("int").alias("line_pos"),
         stable_id("line", F.col("request_seq"), F.col("line_pos")).alias("delivery_item_id"),
-        F.col("delivery_id").alias("order_id"), "line.item_id", "customer_id", "inventory_id",
-        "line.rent_amount", "line.generated_amount", "line.current_amount", "line.placed_at",
-        "line.returned_at", "line.returned_str", "line.status", "line.before_images", "line.after_images",
-        "line.condition_out", "line.condition_in")
+        F.col("delivery_id").alias("order_id"), "item_id", "customer_id", "inventory_id",
+        "rent_amount", gen.alias("generated_amount"), cur.alias("current_amount"), "placed_at",
+        "returned_at", "returned_str", "status", "before_images", "after_images",
+        "condition_out", "condition_in")
 
 
 def append_order_headers(log: DataFrame) -> DataFrame:

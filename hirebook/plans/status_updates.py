@@ -13,15 +13,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirebook.plans.registry import parse_api_specs
 from hirebook.sources.requests import decode_requests
 
 
+UPDATE_SPEC_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("parsed", T.BooleanType()),
+    T.StructField("target_table", T.StringType()), T.StructField("target_column", T.StringType()),
+    T.StructField("match_column", T.StringType())])
+
+
 def update_specs(specs: DataFrame) -> DataFrame:
-    """The update spec in force per code (its first stored row), parsed or not."""
-    return parse_api_specs(specs).filter((F.col("type") == "update") & (F.col("pos") == 1)).select(
-        F.col("api").alias("code"), "parsed", "target_table", "target_column", "match_column")
+    """The update spec in force per code (its first stored row), parsed or not.
+
+    Specs are a small metadata table: they are read once and joined as a literal table,
+    which also lets a stream of requests join them.
+    """
+    rows = parse_api_specs(specs).filter((F.col("type") == "update") & (F.col("pos") == 1)).select(
+        F.col("api").alias("code"), "parsed", "target_table", "target_column", "match_column").collect()
+    return specs.sparkSession.createDataFrame([tuple(r) for r in rows], UPDATE_SPEC_SCHEMA)
 
 
 def judged_updates(log: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -57,9 +69,12 @@ def _targets(specs: DataFrame) -> list[tuple[str, str, str]]:
     return sorted({(r.target_table, r.target_column, r.match_column) for r in rows})
 
 
-def apply_status_updates(log: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Final value per (table, column, id value) and how many rows hold that id."""
-    changes = latest_changes(judged_updates(log, specs, tables))
+def update_targets(specs: DataFrame) -> list[tuple[str, str, str]]:
+    return _targets(specs)
+
+
+def count_matches(changes: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Final changes with the number of target rows holding each id value."""
     counted = []
     for table, match in sorted({(t, m) for t, _, m in _targets(specs) if t in tables}):
         counts = tables[table].groupBy(F.col(match).alias("id_value")).agg(F.count(F.lit(1)).alias("rows_matched"))
@@ -75,6 +90,11 @@ def apply_status_updates(log: DataFrame, specs: DataFrame, tables: dict[str, Dat
                          F.coalesce("rows_matched", F.lit(0)).cast("long").alias("rows_matched"))
 
 
+def apply_status_updates(log: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Final value per (table, column, id value) and how many rows hold that id."""
+    return count_matches(latest_changes(judged_updates(log, specs, tables)), specs, tables)
+
+
 def next_table(table_name: str, table: DataFrame, changes: DataFrame,
                targets: list[tuple[str, str, str]]) -> DataFrame:
     """A target table with its latest changes applied: one join per match column."""

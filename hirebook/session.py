@@ -9,8 +9,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session zone, adaptive execution with skew handling,
-# and JSON objects whose last repeated key wins.
+# JSON objects whose last repeated key wins, and no constraint propagation: request
+# decoding stages many aliased expressions, and deriving constraints through them grows
+# combinatorially in the optimizer while adding no filter a scan could use.
 SESSION_DEFAULTS = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -34,8 +37,9 @@ def build_session(master: str | None = None, app_name: str = "hirebook", **conf:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on (idempotent)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys",
+                "spark.sql.constraintPropagation.enabled"):
+        spark.conf.set(key, SESSION_DEFAULTS[key])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -72,13 +72,8 @@ def route_schema(route: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _type_ok(kind: str, fv: Column) -> Column:
-    """Whether one extracted value (a VARIANT, NULL when absent) has the listed JSON type."""
-    t = F.schema_of_variant(fv)
+def _type_ok(kind: str, fv: Column, t: Column) -> Column:
+    """Whether one extracted value (a VARIANT, NULL when absent) of type ``t`` has the listed JSON type."""
     missing = fv.isNull() | (t == "VOID")
     if kind == STRING:
         ok = t == "STRING"
@@ -115,48 +110,73 @@ def _value(kind: str, fv: Column) -> Column:
     raise ValueError(kind)
 
 
-def _line_ok(e: Column) -> Column:
-    is_object = e.isNull() | F.schema_of_variant(e).startswith("OBJECT<") | (F.schema_of_variant(e) == "VOID")
-    checks = [_type_ok(kind, _field(e, name)) for name, kind in ORDER_LINE_FIELDS]
-    ok = is_object
-    for check in checks:
-        ok = ok & check
-    return ok
+def _lines_staged(items: Column) -> Column:
+    """Each element of an ``items`` value as a struct of its type and its fields' values and types.
 
+    Every element field is extracted once and typed once; checks and conversions then
+    read the struct, so no JSON value is re-parsed.
+    """
+    elements = F.try_variant_get(items, "$", "array<variant>")
+    extracted = F.transform(elements, lambda e: F.struct(
+        F.schema_of_variant(e).alias("_t"),
+        *[F.try_variant_get(e, f"$.{n}", "variant").alias(n) for n, _ in ORDER_LINE_FIELDS]))
+    return F.transform(extracted, lambda s: F.struct(
+        s["_t"].alias("_t"),
+        *[s[n].alias(n) for n, _ in ORDER_LINE_FIELDS],
+        *[F.schema_of_variant(s[n]).alias(f"_t_{n}") for n, _ in ORDER_LINE_FIELDS]))
 
-def _line_value(e: Column) -> Column:
-    return F.struct(*[_value(kind, _field(e, name)).alias(name) for name, kind in ORDER_LINE_FIELDS])
 
+def _lines_ok(fv: Column, t: Column, staged: Column) -> Column:
+    def element_ok(s: Column) -> Column:
+        ok = s["_t"].isNull() | s["_t"].startswith("OBJECT<") | (s["_t"] == "VOID")
+        for name, kind in ORDER_LINE_FIELDS:
+            ok = ok & _type_ok(kind, s[name], s[f"_t_{name}"])
+        return ok
+    return fv.isNull() | (t == "VOID") | (t.startswith("ARRAY<") & F.forall(staged, element_ok))
 
-def _lines_ok(fv: Column) -> Column:
-    t = F.schema_of_variant(fv)
-    elements = F.try_variant_get(fv, "$", "array<variant>")
-    return fv.isNull() | (t == "VOID") | (t.startswith("ARRAY<") & F.forall(elements, _line_ok))
 
+def _lines_value(staged: Column) -> Column:
+    return F.coalesce(
+        F.transform(staged, lambda s: F.struct(*[_value(k, s[n]).alias(n) for n, k in ORDER_LINE_FIELDS])),
+        F.array().cast(T.ArrayType(line_type())))
 
-def _lines_value(fv: Column) -> Column:
-    elements = F.coalesce(F.try_variant_get(fv, "$", "array<variant>"), F.array().cast("array<variant>"))
-    return F.transform(elements, _line_value)
 
+def decode_frame(df: DataFrame, routes: list[str], route_col: str = "route", body_col: str = "body") -> DataFrame:
+    """Add ``decoded``, ``error`` and, per route, a typed body struct ``_body_<route>``.
 
-def decode_body(body: Column, route: str) -> tuple[Column, Column, Column]:
-    """Expressions (decoded, error, typed body struct) for one route's body column."""
-    fields = ROUTE_FIELDS[route]
+    The work is staged so each step reads the previous one's columns: the body is parsed
+    once, each listed key is extracted once and typed once, then checked and converted.
+    Rows of other routes (or of unknown routes) get NULL structs.
+    """
+    names: dict[str, set[str]] = {}
+    for route in routes:
+        for name, kind in ROUTE_FIELDS[route]:
+            names.setdefault(name, set()).add(kind)
+    body = F.col(body_col)
     text = F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body)
-    v = F.try_parse_json(text)
-    is_object = F.schema_of_variant(v).startswith("OBJECT<")
-    checks = []
-    for name, kind in fields:
-        fv = _field(v, name)
-        checks.append((name, _lines_ok(fv) if kind == LINES else _type_ok(kind, fv)))
-    error = F.when(v.isNull(), F.lit("body is not valid JSON")).when(~is_object, F.lit("body is not a JSON object"))
-    for name, ok in checks:
-        error = error.when(~ok, F.lit(f"field {name} has the wrong JSON type"))
-    values = F.struct(*[
-        (_lines_value(_field(v, name)) if kind == LINES else _value(kind, _field(v, name))).alias(name)
-        for name, kind in fields])
-    decoded = error.isNull()
-    return decoded, error, F.when(decoded, values)
+    staged = df.withColumn("_v", F.try_parse_json(text))
+    staged = staged.select("*", F.schema_of_variant("_v").alias("_vt"), *[
+        F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}") for n in sorted(names)])
+    staged = staged.select("*", *[F.schema_of_variant(f"_f_{n}").alias(f"_t_{n}") for n in sorted(names)])
+    if any(LINES in kinds for kinds in names.values()):
+        staged = staged.withColumn("_lines", _lines_staged(F.col("_f_items")))
+    error = F.lit("unknown route")
+    outputs = []
+    for route in routes:
+        route_error = (F.when(F.col("_v").isNull(), F.lit("body is not valid JSON"))
+                       .when(~F.col("_vt").startswith("OBJECT<"), F.lit("body is not a JSON object")))
+        values = []
+        for name, kind in ROUTE_FIELDS[route]:
+            fv, t = F.col(f"_f_{name}"), F.col(f"_t_{name}")
+            ok = _lines_ok(fv, t, F.col("_lines")) if kind == LINES else _type_ok(kind, fv, t)
+            route_error = route_error.when(~ok, F.lit(f"field {name} has the wrong JSON type"))
+            values.append((_lines_value(F.col("_lines")) if kind == LINES else _value(kind, fv)).alias(name))
+        is_route = F.col(route_col) == route
+        error = F.when(is_route, route_error).otherwise(error)
+        outputs.append(F.when(is_route & route_error.isNull(), F.struct(*values)).alias(f"_body_{route}"))
+    helper = ["_v", "_vt", "_lines"] + [f"_f_{n}" for n in names] + [f"_t_{n}" for n in names]
+    result = staged.select("*", error.alias("error"), *outputs).drop(*helper)
+    return result.withColumn("decoded", F.col("error").isNull())
 
 
 def decode_requests(log: DataFrame, route: str) -> DataFrame:
@@ -166,18 +186,12 @@ def decode_requests(log: DataFrame, route: str) -> DataFrame:
     """
     if route not in ROUTE_FIELDS:
         raise KeyError(f"unknown route {route!r}")
-    rows = log.filter(F.col("route") == route)
-    decoded, error, values = decode_body(F.col("body"), route)
-    out = rows.select("request_seq", "route", "received_at", decoded.alias("decoded"),
-                      error.alias("error"), values.alias("_body"))
-    return out.select("request_seq", "route", "received_at", "decoded", "error", "_body.*")
+    rows = log.filter(F.col("route") == route).select("request_seq", "route", "received_at", "body")
+    decoded = decode_frame(rows, [route])
+    return decoded.select("request_seq", "route", "received_at", "decoded", "error", f"_body_{route}.*")
 
 
 def ingest_requests(log: DataFrame) -> DataFrame:
     """One row per logged request: whether its body decodes by its route's schema."""
-    error = F.lit("unknown route")
-    for route in ROUTE_FIELDS:
-        _, route_error, _ = decode_body(F.col("body"), route)
-        error = F.when(F.col("route") == route, route_error).otherwise(error)
-    checked = log.select("request_seq", "route", error.alias("error"))
-    return checked.select("request_seq", "route", F.col("error").isNull().alias("decoded"), "error")
+    decoded = decode_frame(log.select("request_seq", "route", "body"), list(ROUTE_FIELDS))
+    return decoded.select("request_seq", "route", "decoded", "error")
