@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirebook.functions.validation import CLOSE_ACTIONS
 from hirebook.operators import accounts, billing, catalog, orders as order_ops, request_log, stock
-from hirebook.plans import closing, notifications, orders, products, registry, status_updates
+from hirebook.plans import closing, notifications, orders, products, registry, replay, status_updates
 from hirebook.sources import requests, sinks, uploads
 from hirebook.session import apply_defaults
 from hirebook.sources.tables import Tables
@@ -304,6 +304,13 @@ def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Request log ----------------------------------------------------------------------------
 
+def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every order, close, product and status-update request of the replayed log."""
+    t = _t(spark, tables_dir)
+    return replay.replay_request_log(t.request_log, t.rental_orders, t.rental_lines, t.stock_units,
+                                     t.attribute_dict, t.api_specs).outcomes
+
+
 def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.ingest_requests(_t(spark, tables_dir).request_log)
 
