@@ -116,10 +116,14 @@ def new_lines(log: DataFrame) -> DataFrame:
     """One row per line of an accepted request, inheriting the header's ids.
 
     Lines are exploded with their resolved times and priced as plain columns afterwards.
+    Rejected requests carry no lines, so no filter on the verdict is needed: the outer
+    explode derives no filter that the optimizer would push, with the whole decoding,
+    down to the scan, and the empty rows are dropped above the explode.
     """
-    judged = judged_orders(log).filter("accepted")
+    judged = judged_orders(log)
     exploded = judged.select("request_seq", "received_at", "delivery_id", "customer_id", "inventory_id",
-                             F.posexplode("lines").alias("line_pos", "line"))
+                             F.posexplode_outer("lines").alias("line_pos", "line")) \
+        .filter(F.col("line_pos").isNotNull())
     flat = exploded.select("request_seq", "received_at", "delivery_id", "customer_id", "inventory_id",
                            "line_pos", "line.*")
     gen, cur = _amounts(F.col("placed_at"), F.col("returned_at"), F.col("rent_amount"),
