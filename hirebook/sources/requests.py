@@ -176,7 +176,12 @@ def decode_frame(df: DataFrame, routes: list[str], route_col: str = "route", bod
         outputs.append(F.when(is_route & route_error.isNull(), F.struct(*values)).alias(f"_body_{route}"))
     helper = ["_v", "_vt", "_lines"] + [f"_f_{n}" for n in names] + [f"_t_{n}" for n in names]
     result = staged.select("*", error.alias("error"), *outputs).drop(*helper)
-    return result.withColumn("decoded", F.col("error").isNull())
+    # Later filters on the verdict would otherwise be pushed below this point with the
+    # whole decoding copied into them, decoding every body again in the scan. A filter
+    # is never pushed below a generator's output, so the decoded row passes through a
+    # one-element inline.
+    fenced = result.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in result.columns]))))
+    return fenced.withColumn("decoded", F.col("error").isNull())
 
 
 def decode_requests(log: DataFrame, route: str) -> DataFrame:
