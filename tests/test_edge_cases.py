@@ -206,3 +206,17 @@ def test_release_is_idempotent(spark, sf001):
     once = order_ops.release_items(stock, lines, ids).drop("changed")
     twice = order_ops.release_items(once, lines, ids).drop("changed")
     assert once.exceptAll(twice).count() == 0
+
+
+def test_blocked_running_sum_equals_window(spark, monkeypatch):
+    from pyspark.sql import Window
+
+    from hirebook.functions import prefix
+    monkeypatch.setattr(prefix, "ROWS_PER_BLOCK", 7)
+    # One busy key spread over many blocks, one sparse key, and zero values.
+    rows = [("busy", i, (i * 7) % 5) for i in range(60)] + [("sparse", i, 1) for i in range(0, 60, 9)]
+    df = spark.createDataFrame(rows, "k string, seq long, u long")
+    got = prefix.sum_before(df, "k", "seq", "u", "before")
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("u").over(w), F.lit(0)).cast("long"))
+    assert sorted(got.collect()) == sorted(want.collect())
