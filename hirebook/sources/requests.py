@@ -155,8 +155,15 @@ def decode_frame(df: DataFrame, routes: list[str], route_col: str = "route", bod
     body = F.col(body_col)
     text = F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body)
     staged = df.withColumn("_v", F.try_parse_json(text))
+    users = {n: [r for r in routes if any(name == n for name, _ in ROUTE_FIELDS[r])] for n in names}
+
+    def extract(name: str) -> Column:
+        value = F.try_variant_get(F.col("_v"), f"$.{name}", "variant")
+        # A key is only read for rows whose route lists it.
+        return value if len(users[name]) == len(routes) else F.when(F.col(route_col).isin(users[name]), value)
+
     staged = staged.select("*", F.schema_of_variant("_v").alias("_vt"), *[
-        F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}") for n in sorted(names)])
+        extract(n).alias(f"_f_{n}") for n in sorted(names)])
     staged = staged.select("*", *[F.schema_of_variant(f"_f_{n}").alias(f"_t_{n}") for n in sorted(names)])
     if any(LINES in kinds for kinds in names.values()):
         staged = staged.withColumn("_lines", _lines_staged(F.col("_f_items")))
