@@ -2,37 +2,64 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block of the order column; the number of blocks grows with the data.
+# Rows per block of the order column; the number of blocks grows with the data up to a cap
+# that keeps the per-key block table and the quantile request small.
 ROWS_PER_BLOCK = 1_000_000
+MAX_BLOCKS = 4096
 
 
-def sum_before(df: DataFrame, key: str, order: str, value: str, alias: str) -> DataFrame:
-    """Add ``alias`` = sum of ``value`` over rows of the same ``key`` earlier in ``order``.
+def _with_blocks(df: DataFrame, column: str) -> DataFrame:
+    """Add ``_block``: the row's bucket among approximate quantile cuts of ``column``.
 
-    ``order`` is cut into blocks at approximate quantiles (a handful of numbers reach the
-    driver). The sum is then the total of the key's earlier blocks (an aggregate and a
-    window over at most one row per key and block) plus a running sum inside the row's own
-    block, so a key holding most rows is still spread over many tasks. ``order`` must be
-    unique within a key.
+    Buckets are found by binary search (``Bucketizer``), so the cost per row does not grow
+    with the number of cuts, and equal values share a bucket.
     """
     count = df.count()
-    blocks = max(1, -(-count // ROWS_PER_BLOCK))
+    blocks = min(MAX_BLOCKS, max(1, -(-count // ROWS_PER_BLOCK)))
     cuts: list[float] = []
     if blocks > 1:
-        cuts = sorted(set(df.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.001)))
-    block: Column = F.lit(0)
-    for cut in cuts:
-        block = block + F.when(F.col(order) > F.lit(cut), 1).otherwise(0)
-    tagged = df.withColumn("_block", block)
-    per_block = tagged.groupBy(key, "_block").agg(F.sum(value).alias("_block_sum"))
+        cuts = sorted(set(df.approxQuantile(column, [i / blocks for i in range(1, blocks)], 0.001)))
+    if not cuts:
+        return df.withColumn("_block", F.lit(0.0))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_block_on", outputCol="_block",
+                            handleInvalid="keep")
+    return bucketizer.transform(df.withColumn("_block_on", F.col(column).cast("double"))).drop("_block_on")
+
+
+def aggregate_before(df: DataFrame, key: str, block_on: str, order: list[str], value: str, how: str,
+                     alias: str) -> DataFrame:
+    """Add ``alias`` = sum or max (``how``) of ``value`` over the key's rows earlier in ``order``.
+
+    ``order`` starts with ``block_on``, which is cut into blocks at approximate quantiles (a
+    handful of numbers reach the driver); equal ``block_on`` values share a block. The
+    result combines the key's earlier blocks (an aggregate and a window over at most one
+    row per key and block) with a running aggregate inside the row's own block, so a key
+    holding most rows is still spread over many tasks. NULL when nothing came before.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    tagged = _with_blocks(df, block_on)
+    per_block = tagged.groupBy(key, "_block").agg(agg(value).alias("_block_agg"))
     earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(key, "_block", F.coalesce(F.sum("_block_sum").over(earlier_blocks),
-                                                         F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = tagged.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    offsets = per_block.select(key, "_block", agg("_block_agg").over(earlier_blocks).alias("_offset"))
+    within = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = tagged.withColumn("_within", agg(value).over(within))
     joined = summed.join(offsets, [key, "_block"])
-    return joined.withColumn(alias, (F.col("_offset") + F.col("_within")).cast("long")) \
-        .drop("_block", "_within", "_offset")
+    if how == "sum":
+        combined = F.when(F.col("_offset").isNull() & F.col("_within").isNull(), F.lit(None)) \
+            .otherwise(F.coalesce("_offset", F.lit(0)) + F.coalesce("_within", F.lit(0)))
+    else:
+        combined = F.greatest("_offset", "_within")
+    return joined.withColumn(alias, combined).drop("_block", "_within", "_offset")
+
+
+def sum_before(df: DataFrame, key: str, order: str, value: str, alias: str) -> DataFrame:
+    """Add ``alias`` = sum of ``value`` over rows of the same ``key`` earlier in ``order``
+    (0 when none); ``order`` must be unique within a key. See :func:`aggregate_before`."""
+    out = aggregate_before(df, key, order, [order], value, "sum", alias)
+    return out.withColumn(alias, F.coalesce(F.col(alias), F.lit(0)).cast("long"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirebook.functions.codes import item_code, unit_sequence
+from hirebook.functions.prefix import aggregate_before
 from hirebook.functions.timeutil import ts_literal
 from hirebook.operators.billing import distinct_lines, priced_lines
 from hirebook.functions import billing
@@ -63,7 +64,8 @@ def item_utilization(stock: DataFrame, lines: DataFrame, window_start, window_en
 
     Per unit, spans are clipped to the window and merged as islands: a running maximum of
     earlier ends tells where a new island starts, so only the uncovered part of each span
-    adds time. The window is partitioned by unit.
+    adds time. The running maximum is blocked by start time, so a unit named on most
+    lines is still spread over many tasks.
     """
     start, end = ts_literal(window_start), ts_literal(window_end)
     spans = _line_spans(lines, as_of, end)
@@ -72,9 +74,8 @@ def item_utilization(stock: DataFrame, lines: DataFrame, window_start, window_en
         "item_id", "delivery_item_id",
         F.greatest(F.unix_micros("placed"), start_us).alias("s"),
         F.least(F.unix_micros("span_end"), end_us).alias("e"))
-    by_unit = Window.partitionBy("item_id").orderBy("s", "e", "delivery_item_id")
-    prior_end = F.max("e").over(by_unit.rowsBetween(Window.unboundedPreceding, -1))
-    covered = clipped.withColumn("prior_end", prior_end).withColumn(
+    prior = aggregate_before(clipped, "item_id", "s", ["s", "e", "delivery_item_id"], "e", "max", "prior_end")
+    covered = prior.withColumn(
         "new_us", F.greatest(F.lit(0).cast("long"),
                              F.col("e") - F.greatest(F.col("s"), F.coalesce("prior_end", F.col("s")))))
     per_unit = covered.groupBy("item_id").agg(

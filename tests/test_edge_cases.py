@@ -220,3 +220,14 @@ def test_blocked_running_sum_equals_window(spark, monkeypatch):
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("before", F.coalesce(F.sum("u").over(w), F.lit(0)).cast("long"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_blocked_jobs_match_reference_with_small_blocks(spark, sf001, monkeypatch):
+    from hirebook import jobs
+    from hirebook.functions import prefix
+    from hirebook.reference_sql import reference_sql
+    from tests.compare import assert_same
+    monkeypatch.setattr(prefix, "ROWS_PER_BLOCK", 10)
+    sql = reference_sql()
+    for name in ["item_utilization", "allocate_item_codes"]:
+        assert_same(getattr(jobs, name)(spark, sf001), sql[name], sf001)
