@@ -63,3 +63,26 @@ def sum_before(df: DataFrame, key: str, order: str, value: str, alias: str) -> D
     (0 when none); ``order`` must be unique within a key. See :func:`aggregate_before`."""
     out = aggregate_before(df, key, order, [order], value, "sum", alias)
     return out.withColumn(alias, F.coalesce(F.col(alias), F.lit(0)).cast("long"))
+
+
+def next_in_order(df: DataFrame, key: str, block_on: str, order: list[str], fields: list[str],
+                  prefix: str = "next_") -> DataFrame:
+    """Add ``<prefix><field>`` from the key's next row in ``order`` (NULL for the last row).
+
+    ``order`` starts with ``block_on``. Inside a block the next row comes from a window;
+    the last row of a block takes the first row of the key's next non-empty block, found
+    in a small per-block table, so a key holding most rows is still spread over tasks.
+    """
+    tagged = _with_blocks(df, block_on)
+    within = Window.partitionBy(key, "_block").orderBy(*order)
+    stepped = tagged.select("*", *[F.lead(f).over(within).alias(f"_in_{f}") for f in fields],
+                            F.lead(F.lit(1)).over(within).isNull().alias("_last_in_block"))
+    firsts = tagged.groupBy(key, "_block").agg(
+        F.min_by(F.struct(*fields), F.struct(*order)).alias("_first"))
+    blocks = Window.partitionBy(key).orderBy("_block")
+    following = firsts.select(key, "_block", F.lead("_first").over(blocks).alias("_following"))
+    joined = stepped.join(following, [key, "_block"])
+    return joined.select(
+        *[c for c in df.columns],
+        *[F.when(F.col("_last_in_block"), F.col(f"_following.{f}")).otherwise(F.col(f"_in_{f}"))
+          .alias(f"{prefix}{f}") for f in fields])

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.functions.codes import item_code, unit_sequence
-from hirebook.functions.prefix import aggregate_before
+from hirebook.functions.prefix import aggregate_before, next_in_order
 from hirebook.functions.timeutil import ts_literal
 from hirebook.operators.billing import distinct_lines, priced_lines
 from hirebook.functions import billing
@@ -125,14 +125,16 @@ def double_booked_items(lines: DataFrame, as_of) -> DataFrame:
 
 
 def idle_time_between_rentals(lines: DataFrame, as_of) -> DataFrame:
-    """Per unit, the gap from each line's return to the next line's start."""
+    """Per unit, the gap from each line's return to the next line's start.
+
+    The next line comes from a blocked ``lead`` (by start time), so a unit named on most
+    lines is still spread over many tasks.
+    """
     spans = billing.resolve_dates(distinct_lines(lines), as_of) \
-        .filter(F.col("item_id").isNotNull() & (F.col("item_id") != ""))
-    by_unit = Window.partitionBy("item_id").orderBy("placed", "delivery_item_id")
-    nxt = spans.select(
-        "item_id", "delivery_item_id", "returned",
-        F.lead("delivery_item_id").over(by_unit).alias("next_delivery_item_id"),
-        F.lead("placed").over(by_unit).alias("next_placed"))
+        .filter(F.col("item_id").isNotNull() & (F.col("item_id") != "")) \
+        .select("item_id", "delivery_item_id", "placed", "returned", F.unix_micros("placed").alias("placed_us"))
+    nxt = next_in_order(spans, "item_id", "placed_us", ["placed_us", "delivery_item_id"],
+                        ["delivery_item_id", "placed"])
     return nxt.filter(F.col("next_delivery_item_id").isNotNull()).select(
         "item_id", "delivery_item_id", "next_delivery_item_id",
         (F.unix_micros("next_placed") - F.unix_micros("returned")).alias("idle_us"))

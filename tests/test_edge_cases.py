@@ -231,3 +231,14 @@ def test_blocked_jobs_match_reference_with_small_blocks(spark, sf001, monkeypatc
     sql = reference_sql()
     for name in ["item_utilization", "allocate_item_codes"]:
         assert_same(getattr(jobs, name)(spark, sf001), sql[name], sf001)
+
+
+def test_blocked_next_row_matches_reference_with_small_blocks(spark, sf001, odd, monkeypatch):
+    from hirebook import jobs
+    from hirebook.functions import prefix
+    from hirebook.reference_sql import reference_sql
+    from tests.compare import assert_same
+    monkeypatch.setattr(prefix, "ROWS_PER_BLOCK", 10)
+    sql = reference_sql()["idle_time_between_rentals"]
+    for tables in (sf001, odd):
+        assert_same(jobs.idle_time_between_rentals(spark, tables), sql, tables)
