@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirebook.llm import bpe, exact_dedup, licenses, mixing, toxicity, warc
+from hirebook.llm import bpe, exact_dedup, licenses, mixing, repeated_spans, toxicity, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels of documents not held out."""
     return toxicity.scored(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def strip_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without the passages that stand elsewhere too."""
+    return repeated_spans.digests(repeated_spans.strip_repeats(table(spark, tables_dir, "documents")))

@@ -61,7 +61,7 @@ def pattern_counts(examples: DataFrame, least: int) -> dict[str, tuple[int, int]
 
 def choose_voters(counts: dict[str, tuple[int, int]], lexicon: tuple[str, ...], most: int) -> list[str]:
     """The lexicon, and the shortest patterns that are nearly always right, the most frequent first."""
-    right = {p: t for p, (t, c) in counts.items() if (t + 0.5) / (t + c + 1) > 0.85}
+    right = {p: t for p, (t, c) in counts.items() if (t + 0.5) / (t + c + 1) > 0.9}
     shortest = [p for p in right if not any(p.removeprefix("=")[:n] in right for n in PREFIXES if n < len(p))]
     return list(dict.fromkeys([f"={w}" for w in lexicon] + sorted(shortest, key=lambda p: (-right[p], p))))[:most]
 
