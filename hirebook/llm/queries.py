@@ -4,9 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from hirebook.llm import bpe, exact_dedup, licenses, mixing, repeated_spans, toxicity, warc
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from hirebook.llm import (
+    bpe,
+    exact_dedup,
+    licenses,
+    mixing,
+    near_copies,
+    neighbours,
+    repeated_spans,
+    token_counts,
+    toxicity,
+    warc,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +58,19 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strip_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without the passages that stand elsewhere too."""
     return repeated_spans.digests(repeated_spans.strip_repeats(table(spark, tables_dir, "documents")))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share four fifths of their five-word shingles."""
+    return near_copies.near_copies(table(spark, tables_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest rows to every hundredth vector, with their distances."""
+    return neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def section_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each section of each document."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), file)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -11,15 +9,20 @@ BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=4)
+POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 ... base ** (n - 1), modulo 2 ** 64."""
+    """base ** 0 ... base ** (n - 1), modulo 2 ** 64; the longest table made so far is kept."""
+    if len(POWERS.get(base, ())) >= n:
+        return POWERS[base]
     out = np.ones(n, np.uint64)
     done = 1
     while done < n:
         more = min(done, n - done)
         out[done:done + more] = out[:more] * np.uint64(pow(base, done, 2**64))
         done += more
+    POWERS[base] = out
     return out
 
 
