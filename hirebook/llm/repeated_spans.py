@@ -32,7 +32,7 @@ from hirebook.llm.exact_dedup import repeated_fingerprints
 from hirebook.llm.rolling import PrefixHashes, scramble
 
 LENGTH, GRAM = 200, 32
-BLOCK = 1 << 19  # window starts looked at together
+BLOCK = 1 << 17  # window starts looked at together
 PLACE = np.uint64((1 << 20) - 1)
 TEXT = ["text_hash", "n_bytes"]
 REGION = "anchor long, region long, lead int, windows int"
@@ -200,7 +200,7 @@ def sort_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) >= 4_000:
+        if sum(b.num_rows for b in held) >= 2_000:
             rows = pa.Table.from_batches(held)
             anchors = rows["anchor"].to_numpy()
             whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
