@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 ROWS_AT_ONCE = 500
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 # Characters whose class or composition could differ between libraries; Latin letters are settled.
 UNSETTLED = regex.compile("[^\\x00-\\x1b\\x20-\\u024f]")
 

@@ -139,7 +139,7 @@ class Classifier:
             none = frozenset()
 
             def telling(word: str) -> frozenset[str]:
-                if len(known) >= 300_000:
+                if len(known) >= 150_000:
                     known.clear()
                 found = known[word] = frozenset(p for p in patterns_of(word) if p in weights) or none
                 return found
