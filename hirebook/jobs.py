@@ -108,7 +108,12 @@ def daily_accrual_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Orders ---------------------------------------------------------------------------------
 
 def add_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.add_orders(_t(spark, tables_dir).request_log)
+    t = _t(spark, tables_dir)
+    placed, lines = orders.add_orders(t.request_log), orders.new_lines(t.request_log)
+    sinks.store(spark, "add_orders", {
+        "rejects": placed.filter("not accepted"), "rental_orders": orders.new_headers(t.request_log),
+        "rental_lines": lines, "stock_units": orders.mark_rented(t.stock_units, lines).drop("changed")})
+    return placed
 
 
 def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +121,15 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.append_order_headers(_t(spark, tables_dir).request_log)
+    t = _t(spark, tables_dir)
+    sinks.store(spark, "append_order_headers", {"rental_orders": orders.new_headers(t.request_log)})
+    return orders.append_order_headers(t.request_log)
 
 
 def append_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.append_order_lines(_t(spark, tables_dir).request_log)
+    t = _t(spark, tables_dir)
+    sinks.store(spark, "append_order_lines", {"rental_lines": orders.new_lines(t.request_log)})
+    return orders.append_order_lines(t.request_log)
 
 
 def mark_items_rented(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +145,9 @@ def _close_targets(t: Tables, actions: list[str]) -> DataFrame:
 
 def close_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return closing.close_orders(t.request_log, t.rental_lines)
+    closed = closing.close_all(t.request_log, t.rental_lines, t.stock_units)
+    sinks.store(spark, "close_orders", {"rental_lines": closed.lines, "stock_units": closed.stock_units})
+    return closed.outcomes
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +176,9 @@ def approx_distinct_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def add_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
+    received = products.receive_stock(t.request_log, t.stock_units, t.attribute_dict)
+    sinks.store(spark, "add_products", {"rejects": received.rejects, "stock_units": received.units,
+                                        "attribute_dict": received.attribute_dict})
     return products.add_products(t.request_log, t.stock_units)
 
 
@@ -299,7 +313,9 @@ def latest_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     targets = {"stock_units": t.stock_units, "rental_orders": t.rental_orders, "rental_lines": t.rental_lines}
-    return status_updates.apply_status_updates(t.request_log, t.api_specs, targets)
+    updated = status_updates.update_tables(t.request_log, t.api_specs, targets)
+    sinks.store(spark, "apply_status_updates", {"rejects": updated.rejects, **updated.tables})
+    return updated.changes
 
 
 # Request log ----------------------------------------------------------------------------
@@ -307,8 +323,10 @@ def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every order, close, product and status-update request of the replayed log."""
     t = _t(spark, tables_dir)
-    return replay.replay_request_log(t.request_log, t.rental_orders, t.rental_lines, t.stock_units,
-                                     t.attribute_dict, t.api_specs).outcomes
+    replayed = replay.replay_request_log(t.request_log, t.rental_orders, t.rental_lines, t.stock_units,
+                                         t.attribute_dict, t.api_specs)
+    sinks.store(spark, "replay_request_log", replayed.tables)
+    return replayed.outcomes
 
 
 def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,12 +383,17 @@ def new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return accounts.register_users(t.request_log, t.accounts)
+    verdicts = accounts.register_users(t.request_log, t.accounts)
+    sinks.store(spark, "register_users", {"rejects": verdicts.filter("not accepted"),
+                                          "accounts": accounts.registered_accounts(t.request_log, t.accounts)})
+    return verdicts
 
 
 def patch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return accounts.patch_users(t.request_log, t.accounts)
+    patched = accounts.patch_users(t.request_log, t.accounts)
+    sinks.store(spark, "patch_users", {"accounts": patched.drop("changed")})
+    return patched
 
 
 def match_otp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,11 +402,13 @@ def match_otp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
+    sinks.store(spark, "verify_users", {"accounts": accounts.verified_accounts(t.accounts, t.otp_events)})
     return accounts.verify_users(t.accounts, t.otp_events)
 
 
 def verify_otp_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
+    sinks.store(spark, "verify_otp_codes", {"accounts": accounts.verified_accounts(t.accounts, t.otp_events)})
     return accounts.verify_otp_codes(t.otp_events, t.accounts)
 
 
@@ -391,7 +416,9 @@ def verify_otp_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def render_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return notifications.render_notifications(t.request_log, t.rental_orders, t.rental_lines)
+    messages = notifications.render_notifications(t.request_log, t.rental_orders, t.rental_lines)
+    sinks.store(spark, "render_notifications", {"outbox": messages})
+    return messages
 
 
 def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:

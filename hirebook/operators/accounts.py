@@ -76,12 +76,11 @@ def register_users(log: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def registered_accounts(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The next accounts table: stored rows plus one unverified account per accepted sign-up."""
+    """The rows to append to accounts: one unverified account per accepted sign-up."""
     verdicts = register_users(log, accounts).filter("accepted").select("request_seq", "account_id")
-    new = decoded_signups(log).join(verdicts, "request_seq").select(
+    return decoded_signups(log).join(verdicts, "request_seq").select(
         F.col("account_id").alias("id"), "firstname", "lastname", "email", "phone", "password_hash",
         F.lit(False).alias("verification"))
-    return accounts.unionByName(new)
 
 
 PATCHED = ["firstname", "lastname", "password_hash", "phone"]
@@ -128,12 +127,12 @@ def match_otp(events: DataFrame) -> DataFrame:
         "event_id", "email", "otp", F.unix_micros("ts").alias("attempt_us"))
     probes = attempts.withColumn("bucket", F.explode(F.array(
         F.floor(F.col("attempt_us") / CODE_TTL_US), F.floor(F.col("attempt_us") / CODE_TTL_US) - 1)))
-    candidates = probes.join(issues, ["email", "bucket"], "left").filter(
-        F.col("issue_us").isNull()
-        | ((F.col("issue_us") <= F.col("attempt_us")) & (F.col("attempt_us") - F.col("issue_us") < CODE_TTL_US)))
+    candidates = probes.join(issues, ["email", "bucket"], "left")
+    # Tested inside the aggregate, so an attempt whose candidates are all out of date stays and fails.
+    in_force = (F.col("issue_us") <= F.col("attempt_us")) & (F.col("attempt_us") - F.col("issue_us") < CODE_TTL_US)
     live = candidates.groupBy("event_id").agg(
         F.first("email").alias("email"), F.first("otp").alias("otp"),
-        F.max_by(F.struct("issue_event_id", "code"), F.struct("issue_us", "issue_event_id")).alias("issue"))
+        F.max_by(F.struct("issue_event_id", "code"), F.when(in_force, F.struct("issue_us", "issue_event_id"))).alias("issue"))
     issue_id = F.col("issue.issue_event_id")
     success = (issue_id.isNotNull() & F.col("otp").isNotNull() & (F.col("otp") != "")
                & (F.col("otp") == F.col("issue.code")))

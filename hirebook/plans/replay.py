@@ -105,7 +105,8 @@ def replay_request_log(log: DataFrame, headers: DataFrame, lines: DataFrame, sto
     ok = closes.filter(F.col("outcome") == "ok")
     deleted = ok.filter(F.col("action") == "DELETE").select("order_id").distinct()
 
-    released = placed.lines.join(ok.select("order_id", "request_seq"), "order_id") \
+    # A close that finds no lines, such as a second DELETE, releases nothing.
+    released = placed.lines.join(ok.filter("lines_released > 0").select("order_id", "request_seq"), "order_id") \
         .groupBy("item_id").agg(F.max("request_seq").alias("seq"))
     rented = new_lines.groupBy("item_id").agg(F.max("request_seq").alias("seq"))
     stock_events = (

@@ -154,7 +154,10 @@ def decode_frame(df: DataFrame, routes: list[str], route_col: str = "route", bod
             names.setdefault(name, set()).add(kind)
     body = F.col(body_col)
     text = F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body)
-    staged = df.withColumn("_v", F.try_parse_json(text))
+    # Parsed as the first of two elements: anything after the body's own value shifts or breaks the second.
+    framed = df.withColumn("_framed", F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    alone = (F.try_variant_get("_framed", "$[1]", "string") == "end") & F.try_variant_get("_framed", "$[2]", "variant").isNull()
+    staged = framed.withColumn("_v", F.when(alone, F.try_variant_get("_framed", "$[0]", "variant")))
     users = {n: [r for r in routes if any(name == n for name, _ in ROUTE_FIELDS[r])] for n in names}
 
     def extract(name: str) -> Column:
@@ -181,7 +184,7 @@ def decode_frame(df: DataFrame, routes: list[str], route_col: str = "route", bod
         is_route = F.col(route_col) == route
         error = F.when(is_route, route_error).otherwise(error)
         outputs.append(F.when(is_route & route_error.isNull(), F.struct(*values)).alias(f"_body_{route}"))
-    helper = ["_v", "_vt", "_lines"] + [f"_f_{n}" for n in names] + [f"_t_{n}" for n in names]
+    helper = ["_framed", "_v", "_vt", "_lines"] + [f"_f_{n}" for n in names] + [f"_t_{n}" for n in names]
     result = staged.select("*", error.alias("error"), *outputs).drop(*helper)
     # Later filters on the verdict would otherwise be pushed below this point with the
     # whole decoding copied into them, decoding every body again in the scan. A filter

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirebook.session import checkpoint_root as output_root
+
 # Line fields always present in the JSON export, and those dropped when NULL or empty.
 ALWAYS = ["delivery_item_id", "order_id", "customer_id", "inventory_id", "returned_str", "rent_amount",
           "generated_amount", "current_amount"]
@@ -26,15 +28,15 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 
 def export_results_json(lines: DataFrame) -> DataFrame:
-    """One JSON object per line; empty optional fields are left out."""
-    fields = []
-    for name in ALWAYS:
-        col = F.col(name)
-        fields.append((F.coalesce(col, F.lit("")) if name == "returned_str" else col).alias(name))
-    fields += [F.when(F.size(name) > 0, F.col(name)).alias(name) for name in OPTIONAL_ARRAYS]
-    fields += [F.when(F.col(name) != "", F.col(name)).alias(name) for name in OPTIONAL_TEXT]
-    fields += [F.col(name).alias(name) for name in OPTIONAL_TIMES]
-    return lines.select("delivery_item_id", F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json"))
+    """One JSON object per line; the fields of ``ALWAYS`` are there even when null, empty optional ones are not."""
+    always = [(F.coalesce(name, F.lit("")) if name == "returned_str" else F.col(name)).alias(name) for name in ALWAYS]
+    optional = [F.when(F.size(name) > 0, F.col(name)).alias(name) for name in OPTIONAL_ARRAYS]
+    optional += [F.when(F.col(name) != "", F.col(name)).alias(name) for name in OPTIONAL_TEXT]
+    optional += [F.col(name).alias(name) for name in OPTIONAL_TIMES]
+    first = F.to_json(F.struct(*always), {**JSON_OPTIONS, "ignoreNullFields": "false"})
+    rest = F.to_json(F.struct(*optional), JSON_OPTIONS)
+    joined = F.when(F.col("rest") == "{}", F.col("first")).otherwise(F.concat(F.expr("left(first, length(first) - 1)"), F.lit(","), F.expr("substring(rest, 2)")))
+    return lines.select("delivery_item_id", first.alias("first"), rest.alias("rest")).select("delivery_item_id", joined.alias("json"))
 
 
 def write_json_lines(exported: DataFrame, path: str) -> None:
@@ -47,6 +49,14 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def store(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> str:
+    """Write what a job produces, one Parquet table each, to a new folder; returns the folder."""
+    folder = f"{output_root(spark)}/hirebook/tables/{job}/{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        write_table(table, f"{folder}/{name}")
+    return folder
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

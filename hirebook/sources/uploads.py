@@ -34,7 +34,9 @@ def write_uploads(uploads: DataFrame, target: str) -> DataFrame:
     Files are written by the executors holding them (``mapInPandas`` with Arrow batches),
     through ``pyarrow.fs`` so the target may be any filesystem pyarrow reaches.
     """
-    named = stored_names(uploads).select("upload_id", "saved_name")
+    # A name is text from outside: it may not choose another folder.
+    inside = F.regexp_replace("saved_name", r"[/\\\\]", "_")
+    named = stored_names(uploads).select("upload_id", inside.alias("saved_name"))
     files = uploads.select("upload_id", "content").join(named, "upload_id")
 
     def write(batches):
@@ -45,6 +47,8 @@ def write_uploads(uploads: DataFrame, target: str) -> DataFrame:
         for batch in batches:
             sizes = []
             for saved, content in zip(batch["saved_name"], batch["content"]):
+                if filesystem.get_file_info(f"{root}/{saved}").size not in (None, len(content)):
+                    raise FileExistsError(f"{saved}: another upload is stored under this name")
                 with filesystem.open_output_stream(f"{root}/{saved}") as out:
                     out.write(bytes(content))
                 sizes.append(len(content))

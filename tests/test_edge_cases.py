@@ -242,3 +242,27 @@ def test_blocked_next_row_matches_reference_with_small_blocks(spark, sf001, odd,
     sql = reference_sql()["idle_time_between_rentals"]
     for tables in (sf001, odd):
         assert_same(jobs.idle_time_between_rentals(spark, tables), sql, tables)
+
+
+def test_attempt_between_two_codes_fails_but_stays(spark):
+    """Codes at minutes 1 and 9, attempt at minute 8: no code is live, and the attempt is still judged."""
+    minute = lambda m: dt.datetime(2025, 5, 1, 12, m, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame(
+        [(1, "issue", "a@b.c", "111111", minute(1)), (2, "attempt", "a@b.c", "111111", minute(8)),
+         (3, "issue", "a@b.c", "222222", minute(9)), (4, "attempt", "a@b.c", "222222", minute(10))],
+        "event_id long, kind string, email string, otp string, ts timestamp")
+    judged = {r["event_id"]: (r["success"], r["issue_event_id"]) for r in accounts.match_otp(events).collect()}
+    assert judged == {2: (False, None), 4: (True, 3)}
+
+
+@pytest.mark.parametrize("body, decodes", [
+    ('{"order_id":"a"}', True), (' {"order_id":"a"} ', True), ('{"order_id":"a"} xyz', False), ('{"order_id":"a"}}', False),
+    ('{"order_id":"a"}{"order_id":"b"}', False), ('{"order_id":"a"},{}', False), ('{},"end"', False), ("[]", False)])
+def test_text_after_the_object_is_rejected(spark, body, decodes):
+    log = spark.createDataFrame([(1, "updateOrder", None, body)], "request_seq long, route string, received_at timestamp, body string")
+    assert ingest_requests(log).first()["decoded"] is decodes
+
+
+def test_export_keeps_null_fields_that_are_always_present(spark, sf0001):
+    rows = sinks.export_results_json(spark.read.parquet(os.path.join(sf0001, "rental_lines.parquet")).withColumn("inventory_id", F.lit(None).cast("string"))).collect()
+    assert rows and all(json.loads(r["json"])["inventory_id"] is None for r in rows)
