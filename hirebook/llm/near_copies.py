@@ -5,7 +5,8 @@ texts that share a prefix of their labels in some tree are candidates. The prefi
 shortened until pairs at the threshold share one with the wanted recall. At first each
 node, of long and short prefixes, compares its members with one centre only, so a large
 group of near copies becomes one class through a number of comparisons that grows with its
-size, not with its square. Then all candidates that are not in one class yet are compared.
+size, not with its square. Then the candidates that are not in one class yet are compared,
+if they have one of their rarest shingles in common, as all near copies do.
 Every link is verified on the words of both texts.
 
 Texts with equal shingle sets count as one text throughout. A text of one to four words has
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from hirebook.llm.common import row_number_id, text_or_empty, written
 from hirebook.llm.graph import components
@@ -28,6 +29,7 @@ from hirebook.llm.rolling import PrefixHashes, scramble
 
 WORDS, THRESHOLD = 5, 0.8
 TREES, DEPTH = 16, 8
+SHINGLES_AT_ONCE = 100_000
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 PLACES = np.random.default_rng(5).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = np.random.default_rng(6).integers(1, 2**63, (TREES * DEPTH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -130,17 +132,47 @@ def centre_pairs(sets: DataFrame) -> DataFrame:
         "a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def open_pairs(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a node but no class yet."""
+def shingle_rows(texts: DataFrame) -> DataFrame:
+    """One row for each shingle of each set, with the size of the set."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, text in zip(batch.column("shingle_set").to_pylist(), batch.column("text")):
+                found = shingles(text.as_buffer().to_pybytes())
+                for part in np.split(found, range(SHINGLES_AT_ONCE, len(found), SHINGLES_AT_ONCE)):
+                    yield pa.record_batch({"shingle_set": pa.array(np.full(len(part), number)), "size": pa.array(np.full(len(part), len(found))),
+                                           "shingle": pa.array(part.view(np.int64))})
+
+    return texts.select("shingle_set", "text").mapInArrow(split, "shingle_set long, size long, shingle long")
+
+
+def open_pairs(sets: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a node but no class yet, and that can overlap enough.
+
+    Many texts around one common passage fill a node without being near copies. Two sets
+    that overlap by ``threshold`` also share one of the rarest shingles of each: if none of
+    the ``n - threshold * n + 1`` rarest of a set's n shingles is shared, too few are left.
+    The first they share, in order of rarity, must also have enough shingles after it in
+    both sets. So only pairs with such a shingle are formed, and no near copy is missed.
+    """
     own = F.coalesce("component", "shingle_set")
-    nodes = sets.join(classes, sets["shingle_set"] == classes["node"], "left").select(
-        "shingle_set", own.alias("class"), F.posexplode("short").alias("tree", "node"))
-    split = nodes.groupBy("tree", "node").agg(F.min("class").alias("main"), F.max("class").alias("other")).filter("main != other").drop("other")
-    nodes = written(nodes.join(split, ["tree", "node"]), "open-nodes")
-    # Of two sets in different classes, at least one is outside the node's main class.
-    outside = nodes.filter("class != main").select("tree", "node", F.col("shingle_set").alias("x"), F.col("class").alias("x_class"))
-    pairs = outside.join(nodes, ["tree", "node"]).filter("class != x_class")
-    return pairs.select(F.least("x", "shingle_set").alias("a"), F.greatest("x", "shingle_set").alias("b")).distinct()
+    classed = sets.join(classes, sets["shingle_set"] == classes["node"], "left").select("shingle_set", own.alias("class"), "short")
+    nodes = classed.select("shingle_set", "class", F.posexplode("short").alias("tree", "node"))
+    split = nodes.groupBy("tree", "node").agg(F.min("class").alias("main"), F.max("class").alias("other")).filter("main != other")
+    undecided = nodes.join(split, ["tree", "node"]).select("shingle_set").distinct()
+    rows = written(shingle_rows(texts.join(undecided, "shingle_set")), "shingles")
+    holders = rows.groupBy("shingle").agg(F.count("*").alias("holders"))
+    rarest = F.row_number().over(Window.partitionBy("shingle_set").orderBy("holders", "shingle"))
+    enough = F.ceil(F.col("size") * threshold - 1e-9)
+    rare = rows.join(holders, "shingle").withColumn("place", rarest).filter(
+        (F.col("place") <= F.col("size") - enough + 1) & (F.col("holders") > 1))
+    rare = written(rare.join(classed, "shingle_set").select(
+        "shingle", "shingle_set", "size", (F.col("size") - F.col("place") + 1).alias("left"), "class", "short"), "rare-shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9
+    fits = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.shingle_set") < F.col("b.shingle_set")) & (F.col("a.class") != F.col("b.class"))
+            & (F.least("a.left", "b.left") >= needed) & F.arrays_overlap("a.short", "b.short"))
+    return a.join(b, fits).select(F.col("a.shingle_set").alias("a"), F.col("b.shingle_set").alias("b")).distinct()
 
 
 def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.999) -> DataFrame:
@@ -161,7 +193,7 @@ def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.
 
     links = written(verified(centre_pairs(sets), sets, texts, threshold), "links")
     classes = components(links)
-    more = written(verified(open_pairs(sets, classes), sets, texts, threshold), "links")
+    more = written(verified(open_pairs(sets, classes, texts, threshold), sets, texts, threshold), "links")
     links = links.union(more).distinct()
     classes = components(links)
 
