@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import DoubleType
 
 from hirebook.llm.common import row_number_id, text_or_empty, written
 from hirebook.llm.graph import components
@@ -57,8 +58,8 @@ def shingles(text: bytes) -> np.ndarray:
 def labels(hashes: np.ndarray, short: int) -> tuple[np.ndarray, np.ndarray, bytes]:
     """For each tree, the hash of the label's whole length and of its first ``short`` values; and a byte of each value."""
     lowest = np.full(TREES * DEPTH, ~np.uint64(0))
-    for part in range(0, len(hashes), 4096):
-        lowest = np.minimum(lowest, (scramble(hashes[part:part + 4096] * FACTORS)).min(axis=1))
+    for part in range(0, len(hashes), 256):
+        lowest = np.minimum(lowest, (scramble(hashes[part:part + 256] * FACTORS)).min(axis=1))
     values = scramble(lowest)
     steps = values.reshape(TREES, DEPTH) * LEVELS
     return scramble(steps.sum(axis=1)), scramble(steps[:, :short].sum(axis=1)), (values >> np.uint64(56)).astype(np.uint8).tobytes()
@@ -89,18 +90,25 @@ def sketched(docs: DataFrame, recall: float) -> DataFrame:
     return rows.mapInArrow(sketch, "_number long, doc_id long, text_hash long, n_bytes int, shingle_set long, long array<long>, short array<long>, signature binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of shingle sets whose texts overlap enough.
+@F.arrow_udf(DoubleType())
+def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The share of equal values in two signatures."""
+    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), TREES * DEPTH) for c in (a, b))
+    return pa.array((x == y).mean(axis=1))
 
-    Pairs whose signatures agree far less than the threshold demands (by five standard
-    deviations) are left out before texts are fetched.
+
+def likely(signed: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b) whose signatures do not rule them out.
+
+    Left out are pairs whose signatures agree less than the threshold demands by five
+    standard deviations, before any text is fetched.
     """
     slack = 5 * (threshold * (1 - threshold) / (TREES * DEPTH)) ** 0.5
+    return signed.filter(agreement("sign_a", "sign_b") >= threshold - slack).select("a", "b").distinct()
 
-    @F.arrow_udf("double")
-    def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), TREES * DEPTH) for c in (a, b))
-        return pa.array((x == y).mean(axis=1))
+
+def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of shingle sets whose texts overlap enough."""
 
     @F.arrow_udf("double")
     def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -116,20 +124,19 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: flo
 
     first = texts.select(F.col("shingle_set").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("shingle_set").alias("b"), F.col("text").alias("text_b"))
-    sign = sets.select("shingle_set", "signature")
-    likely = pairs.join(sign.toDF("b", "sign_b"), "b").join(sign.toDF("a", "sign_a"), "a").filter(
-        agreement("sign_a", "sign_b") >= threshold - slack).select("a", "b")
-    joined = likely.join(second, "b").join(first, "a")
+    joined = pairs.join(second, "b").join(first, "a")
     return joined.filter(overlap("text_a", "text_b") >= threshold).select("a", "b")
 
 
-def centre_pairs(sets: DataFrame) -> DataFrame:
+def centre_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set with the centre of every node it is in; the centre differs from tree to tree."""
     nodes = sets.select("shingle_set", F.posexplode(F.concat("long", "short")).alias("tree", "node"))
     turn = F.struct(F.xxhash64("tree", "shingle_set"), "shingle_set")
     centres = nodes.groupBy("tree", "node").agg(F.min(turn).alias("centre"), F.count("*").alias("members")).filter("members > 1")
-    return nodes.join(centres, ["tree", "node"]).select(F.col("centre.shingle_set").alias("a"), F.col("shingle_set").alias("b")).filter(
+    pairs = nodes.join(centres, ["tree", "node"]).select(F.col("centre.shingle_set").alias("a"), F.col("shingle_set").alias("b")).filter(
         "a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sign = sets.select("shingle_set", "signature")
+    return likely(pairs.join(sign.toDF("b", "sign_b"), "b").join(sign.toDF("a", "sign_a"), "a"), threshold)
 
 
 def shingle_rows(texts: DataFrame) -> DataFrame:
@@ -156,7 +163,7 @@ def open_pairs(sets: DataFrame, classes: DataFrame, texts: DataFrame, threshold:
     both sets. So only pairs with such a shingle are formed, and no near copy is missed.
     """
     own = F.coalesce("component", "shingle_set")
-    classed = sets.join(classes, sets["shingle_set"] == classes["node"], "left").select("shingle_set", own.alias("class"), "short")
+    classed = sets.join(classes, sets["shingle_set"] == classes["node"], "left").select("shingle_set", own.alias("class"), "short", "signature")
     nodes = classed.select("shingle_set", "class", F.posexplode("short").alias("tree", "node"))
     split = nodes.groupBy("tree", "node").agg(F.min("class").alias("main"), F.max("class").alias("other")).filter("main != other")
     undecided = nodes.join(split, ["tree", "node"]).select("shingle_set").distinct()
@@ -167,12 +174,13 @@ def open_pairs(sets: DataFrame, classes: DataFrame, texts: DataFrame, threshold:
     rare = rows.join(holders, "shingle").withColumn("place", rarest).filter(
         (F.col("place") <= F.col("size") - enough + 1) & (F.col("holders") > 1))
     rare = written(rare.join(classed, "shingle_set").select(
-        "shingle", "shingle_set", "size", (F.col("size") - F.col("place") + 1).alias("left"), "class", "short"), "rare-shingles")
+        "shingle", "shingle_set", "size", (F.col("size") - F.col("place") + 1).alias("left"), "class", "short", "signature"), "rare-shingles")
     a, b = rare.alias("a"), rare.alias("b")
     needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9
     fits = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.shingle_set") < F.col("b.shingle_set")) & (F.col("a.class") != F.col("b.class"))
             & (F.least("a.left", "b.left") >= needed) & F.arrays_overlap("a.short", "b.short"))
-    return a.join(b, fits).select(F.col("a.shingle_set").alias("a"), F.col("b.shingle_set").alias("b")).distinct()
+    return likely(a.join(b, fits).select(F.col("a.shingle_set").alias("a"), F.col("b.shingle_set").alias("b"),
+                                         F.col("a.signature").alias("sign_a"), F.col("b.signature").alias("sign_b")), threshold)
 
 
 def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.999) -> DataFrame:
@@ -191,9 +199,9 @@ def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.
     texts = docs.select(F.xxhash64(body).alias("text_hash"), F.octet_length(body).alias("n_bytes"), body.cast("binary").alias("text"))
     texts = written(texts.join(wanted, ["text_hash", "n_bytes"]).dropDuplicates(["shingle_set"]).select("shingle_set", "text"), "compared-texts")
 
-    links = written(verified(centre_pairs(sets), sets, texts, threshold), "links")
+    links = written(verified(centre_pairs(sets, threshold), texts, threshold), "links")
     classes = components(links)
-    more = written(verified(open_pairs(sets, classes, texts, threshold), sets, texts, threshold), "links")
+    more = written(verified(open_pairs(sets, classes, texts, threshold), texts, threshold), "links")
     links = links.union(more).distinct()
     classes = components(links)
 
