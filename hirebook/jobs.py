@@ -134,6 +134,8 @@ def append_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mark_items_rented(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
+    sinks.store(spark, "mark_items_rented", {
+        "stock_units": orders.mark_rented(t.stock_units, orders.new_lines(t.request_log)).drop("changed")})
     return orders.mark_items_rented(t.request_log, t.stock_units)
 
 
@@ -158,13 +160,15 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delete_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return order_ops.delete_order_lines(t.rental_lines, _close_targets(t, ["DELETE"])).select(
-        "delivery_item_id", "order_id", "item_id", "status")
+    left = order_ops.delete_order_lines(t.rental_lines, _close_targets(t, ["DELETE"]))
+    sinks.store(spark, "delete_order_lines", {"rental_lines": left})
+    return left.select("delivery_item_id", "order_id", "item_id", "status")
 
 
 def release_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     released = order_ops.release_items(t.stock_units, t.rental_lines, _close_targets(t, CLOSE_ACTIONS))
+    sinks.store(spark, "release_items", {"stock_units": released.drop("changed")})
     return released.select("item_id", "category", "status", "changed")
 
 
@@ -188,6 +192,7 @@ def validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
+    sinks.store(spark, "register_attributes", {"attribute_dict": products.new_attributes(t.request_log, t.attribute_dict)})
     return products.register_attributes(t.request_log, t.attribute_dict)
 
 
@@ -212,8 +217,9 @@ def format_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     made = products.add_products(t.request_log, t.stock_units)
-    return products.append_items(t.stock_units, made).select(
-        "item_id", "item_code", "sub_code", "created_at", "item_seq", "status")
+    stocked = products.append_items(t.stock_units, made)
+    sinks.store(spark, "append_items", {"stock_units": stocked})
+    return stocked.select("item_id", "item_code", "sub_code", "created_at", "item_seq", "status")
 
 
 def attributes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +336,9 @@ def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.ingest_requests(_t(spark, tables_dir).request_log)
+    t = _t(spark, tables_dir)
+    sinks.store(spark, "ingest_requests", requests.typed_tables(t.request_log))
+    return requests.ingest_requests(t.request_log)
 
 
 def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,7 +430,9 @@ def render_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.export_results_json(_t(spark, tables_dir).rental_lines)
+    exported = sinks.export_results_json(_t(spark, tables_dir).rental_lines)
+    sinks.write_json_lines(exported, f"{sinks.new_folder(spark, 'export_results_json')}/rental_lines")
+    return exported
 
 
 def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,15 +28,14 @@ def render_notifications(log: DataFrame, headers: DataFrame, lines: DataFrame) -
         "request_seq", F.lit("order_placed").alias("kind"), F.col("delivery_id").alias("order_id"),
         F.lit(SUBJECTS["order_placed"]).alias("subject"),
         F.format_string(PLACED_BODY, F.col("delivery_id"), F.col("generated_total")).alias("body"))
-    closes = closing.close_orders(log, lines).filter(F.col("outcome") == "ok") \
-        .join(closing.close_requests(log).select("request_seq", "received_at"), "request_seq")
+    closes = closing.judge_closes(closing.close_requests(log), closing.line_summary(lines)).filter(F.col("outcome") == "ok")
     known_lines = lines.join(headers.select(F.col("delivery_id").alias("order_id")), "order_id", "left_semi") \
         .dropDuplicates(["order_id", "delivery_item_id"])
-    per_close = closes.select("request_seq", "order_id", "received_at").join(known_lines, "order_id")
-    priced = billing.price(per_close, F.col("received_at")).groupBy("request_seq").agg(
-        F.sum("current_amount").alias("amount"))
+    per_close = billing.price(closes.join(known_lines, "order_id", "left"), F.col("received_at"))
+    priced = per_close.groupBy("request_seq", "order_id", "action", "lines_released").agg(
+        F.sum(F.when(F.col("delivery_item_id").isNotNull(), F.col("current_amount"))).alias("amount"))
     kind = F.when(F.col("action") == "DELETE", F.lit("vendor_cancelled")).otherwise(F.lit("item_returned"))
-    closed = closes.join(priced, "request_seq", "left").select(
+    closed = priced.select(
         "request_seq", kind.alias("kind"), "order_id",
         F.when(F.col("action") == "DELETE", F.lit(SUBJECTS["vendor_cancelled"]))
          .otherwise(F.lit(SUBJECTS["item_returned"])).alias("subject"),

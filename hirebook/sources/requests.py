@@ -206,6 +206,13 @@ def decode_requests(log: DataFrame, route: str) -> DataFrame:
     return decoded.select("request_seq", "route", "received_at", "decoded", "error", f"_body_{route}.*")
 
 
+def typed_tables(log: DataFrame) -> dict[str, DataFrame]:
+    """One table of typed bodies for each route, and ``rejects`` with what does not decode and why."""
+    tables = {route: decode_requests(log, route).filter("decoded").drop("decoded", "error") for route in ROUTE_FIELDS}
+    undecoded = decode_frame(log.select("request_seq", "route", "received_at", "body"), list(ROUTE_FIELDS)).filter("not decoded")
+    return tables | {"rejects": undecoded.select("request_seq", "route", "received_at", "body", "error")}
+
+
 def ingest_requests(log: DataFrame) -> DataFrame:
     """One row per logged request: whether its body decodes by its route's schema."""
     decoded = decode_frame(log.select("request_seq", "route", "body"), list(ROUTE_FIELDS))

@@ -49,9 +49,14 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A path for what one run of a job writes."""
+    return f"{output_root(spark)}/hirebook/tables/{job}/{uuid.uuid4().hex}"
+
+
 def store(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> str:
     """Write what a job produces, one Parquet table each, to a new folder; returns the folder."""
-    folder = f"{output_root(spark)}/hirebook/tables/{job}/{uuid.uuid4().hex}"
+    folder = new_folder(spark, job)
     for name, table in tables.items():
         write_table(table, f"{folder}/{name}")
     return folder
@@ -84,7 +89,7 @@ def commit_batch(df: DataFrame, base: str, batch_id: int) -> None:
 
 
 def read_committed(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    """All committed micro-batches under ``base`` (one attempt per batch), with ``batch_id``."""
+    """All committed micro-batches under ``base`` (one attempt per batch), in one read."""
     fs, jpath, _ = _fs(spark, base)
     paths = []
     if fs.exists(jpath):
@@ -93,14 +98,8 @@ def read_committed(spark: SparkSession, base: str, schema: T.StructType) -> Data
             if name.startswith("batch="):
                 attempts = _committed_attempts(spark, status.getPath().toString())
                 if attempts:
-                    paths.append((int(name.split("=", 1)[1]), attempts[0]))
-    empty = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-    frames = [spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch).cast("long"))
-              for batch, path in sorted(paths)]
-    out = empty
-    for frame in frames:
-        out = out.unionByName(frame)
-    return out
+                    paths.append(attempts[0])
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def latest_committed(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:

@@ -66,10 +66,10 @@ def stream_orders(spark: SparkSession, log_path: str, state_dir: str | None = No
         T.StructField("errors", T.ArrayType(T.StructType([T.StructField("field", T.StringType()),
                                                           T.StructField("message", T.StringType())])))])
     return StreamedOrders(
-        read_committed(spark, f"{base}/outcomes", OUTCOMES).drop("batch_id"),
-        read_committed(spark, f"{base}/headers", RENTAL_ORDERS).drop("batch_id"),
-        read_committed(spark, f"{base}/lines", RENTAL_LINES).drop("batch_id"),
-        read_committed(spark, f"{base}/rejects", rejects_schema).drop("batch_id"))
+        read_committed(spark, f"{base}/outcomes", OUTCOMES),
+        read_committed(spark, f"{base}/headers", RENTAL_ORDERS),
+        read_committed(spark, f"{base}/lines", RENTAL_LINES),
+        read_committed(spark, f"{base}/rejects", rejects_schema))
 
 
 def placed_tables(placed: StreamedOrders, headers: DataFrame, lines: DataFrame,

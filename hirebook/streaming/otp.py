@@ -55,7 +55,7 @@ def stream_otp(spark: SparkSession, events_path: str, state_dir: str | None = No
     query = (source.writeStream.foreachBatch(_judge_batch(base))
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_to_end(query)
-    final = read_committed(spark, f"{base}/verdicts", VERDICTS).drop("batch_id")
+    final = read_committed(spark, f"{base}/verdicts", VERDICTS)
     waiting = latest_committed(spark, f"{base}/pending", PENDING).drop("high_us")
     provisional = match_otp(waiting)
     return final.unionByName(provisional)
