@@ -4,7 +4,8 @@ Documents may belong to several sources. They are summed by membership pattern (
 of sources a document belongs to), and a min-cost flow routes the words of each pattern to
 the sources' quotas. Taking a pattern again costs more each time, so repetition spreads
 evenly instead of wearing out a few documents. Within a pattern, documents are taken in a
-seeded random order until the pattern's words are reached.
+seeded random order until the pattern's words are reached; one that is longer than the words
+still missing is passed over.
 
 Only sums by pattern reach Spark's driver; documents never do. The order is cut by radix
 selection on the priority's digits, so no window ever sorts a large source.
@@ -26,21 +27,19 @@ from hirebook.llm.common import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 PRIORITY_BITS, DIGIT_BITS = 60, 10
-# A pattern's words are near enough when this share of them is missing; else add up to so many documents.
-NEAR, FILLERS = 0.001, 3
+SPANS = "array<struct<start: long, end: long, most: long>>"
 
 
 @dataclass
 class Cut:
     """How often to take the documents of one pattern.
 
-    Every document is taken ``epochs`` times, those with a priority below ``below`` once
-    more, and so are the few documents of ``fillers``, whose sizes fit the words then missing.
+    Every document is taken ``epochs`` times, and once more if one of ``spans`` holds it: a
+    span (start, end, most) has the priorities from start to before end and sizes up to most.
     """
 
     epochs: int = 0
-    below: int = 0
-    fillers: list[int] = field(default_factory=list)
+    spans: list[tuple[int, int, int]] = field(default_factory=list)
 
 
 def word_count(text: str = "text") -> Column:
@@ -118,58 +117,69 @@ def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def cut_order(rows: DataFrame, wanted: dict[str, int], sizes: dict[str, int]) -> dict[str, Cut]:
-    """Where to cut each pattern's seeded order so that the words taken come nearest to ``wanted``.
+    """Which documents of each pattern's seeded order to take so that their words come nearest to ``wanted``.
 
-    Each pass sums the words by the next digit of the priority inside the cell that holds
-    the cut, until the cell holds one priority.
+    A document longer than the words still missing is set aside, and the shorter ones after
+    it are taken in its place, until none fits. Each turn of the outer loop goes on to the
+    next document to set aside. It sums the words by the next digit of the priority inside
+    the cell that holds that document, until the cell holds one priority.
     """
     spark = rows.sparkSession
     cuts = {p: Cut(wanted[p] // size if size else 0) for p, size in sizes.items()}
     left = {p: wanted[p] - cuts[p].epochs * size for p, size in sizes.items()}
-    cells = {p: 0 for p in sizes if left[p] > 0}
-    for shift in range(PRIORITY_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
-        if not cells:
-            break
-        held = rows.join(_table(spark, list(cells.items()), "_pattern string, _cell long"), "_pattern").filter(
-            F.shiftright("_priority", shift + DIGIT_BITS) == F.col("_cell"))
-        sums = defaultdict(list)
-        for r in held.groupBy("_pattern", F.shiftright("_priority", shift).alias("cell")).agg(
-                F.sum("_size").alias("size"), F.min("_priority").alias("low"), F.max("_priority").alias("high")).collect():
-            sums[r["_pattern"]].append(r)
-        for pattern, found in sums.items():
-            del cells[pattern]
-            for r in sorted(found, key=lambda r: r["cell"]):
-                cuts[pattern].below = r["cell"] << shift
-                if r["size"] > left[pattern]:
-                    if r["low"] < r["high"]:
-                        cells[pattern] = r["cell"]
-                    break
-                left[pattern] -= r["size"]
-                cuts[pattern].below = (r["cell"] + 1) << shift
-    # The words still missing are fewer than the next document has: add those that fit best.
-    for _ in range(FILLERS):
-        missing = [(p, cuts[p].below, cuts[p].fillers, words) for p, words in left.items() if words > wanted[p] * NEAR]
-        if not missing:
-            break
-        gap = F.abs(F.col("_size") - F.col("_missing"))
-        table = _table(spark, missing, "_pattern string, _below long, _fillers array<long>, _missing long")
-        fits = (F.col("_priority") >= F.col("_below")) & (gap < F.col("_missing")) & ~F.array_contains("_fillers", F.col("_priority"))
-        for r in rows.join(table, "_pattern").filter(fits).groupBy("_pattern").agg(
-                F.min(F.struct(gap, "_priority", "_size")).alias("best")).collect():
-            cuts[r["_pattern"]].fillers.append(r["best"]["_priority"])
-            left[r["_pattern"]] -= r["best"]["_size"]
+    starts = {p: 0 for p in sizes if left[p] > 0}
+    while starts:
+        most, ends = {p: left[p] for p in starts}, {p: 1 << PRIORITY_BITS for p in starts}
+        cells, aside = {p: 0 for p in starts}, {}
+        for shift in range(PRIORITY_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
+            if not cells:
+                break
+            table = _table(spark, [(p, cell, starts[p], most[p]) for p, cell in cells.items()],
+                           "_pattern string, _cell long, _start long, _most long")
+            held = rows.join(table, "_pattern").filter(
+                (F.shiftright("_priority", shift + DIGIT_BITS) == F.col("_cell"))
+                & (F.col("_priority") >= F.col("_start")) & (F.col("_size") <= F.col("_most")))
+            sums, cells = defaultdict(list), {}
+            for r in held.groupBy("_pattern", F.shiftright("_priority", shift).alias("cell")).agg(
+                    F.sum("_size").alias("size"), F.min("_priority").alias("low"), F.max("_priority").alias("high")).collect():
+                sums[r["_pattern"]].append(r)
+            for pattern, found in sums.items():
+                for r in sorted(found, key=lambda r: r["cell"]):
+                    if r["size"] > left[pattern]:
+                        ends[pattern] = r["low"]
+                        if r["low"] < r["high"]:
+                            cells[pattern] = r["cell"]
+                        else:
+                            aside[pattern] = r["low"]
+                        break
+                    left[pattern] -= r["size"]
+        for pattern, start in starts.items():
+            cuts[pattern].spans.append((start, ends[pattern], most[pattern]))
+        starts = {p: at + 1 for p, at in aside.items() if left[p] > 0}
+    # No document fits the words still missing: add a longer one where that comes nearer.
+    missing = [(p, cuts[p].spans, words) for p, words in left.items() if words > 0]
+    if missing:
+        longer = rows.join(_table(spark, missing, f"_pattern string, _spans {SPANS}, _missing long"), "_pattern").filter(
+            ~in_spans() & (F.col("_size") > 0) & (F.col("_size") < 2 * F.col("_missing")))
+        alike = longer.groupBy("_pattern", "_priority", "_missing").agg(F.sum("_size").alias("size"))
+        gap = F.abs(F.col("size") - F.col("_missing"))
+        for r in alike.filter(gap < F.col("_missing")).groupBy("_pattern").agg(F.min(F.struct(gap, "_priority")).alias("best")).collect():
+            at = r["best"]["_priority"]
+            cuts[r["_pattern"]].spans.append((at, at + 1, sizes[r["_pattern"]]))
     return cuts
 
 
+def in_spans() -> Column:
+    """Whether a document is in one of its pattern's ``_spans``."""
+    return F.exists("_spans", lambda s: (F.col("_priority") >= s["start"]) & (F.col("_priority") < s["end"]) & (F.col("_size") <= s["most"]))
+
+
 def copies(rows: DataFrame, cuts: dict[str, Cut]) -> DataFrame:
     """``rows`` of :func:`sized` with ``_copies``: how often the mix takes each."""
     if not cuts:
         return rows.withColumn("_copies", F.lit(0))
-    table = _table(rows.sparkSession, [(p, c.epochs, c.below, c.fillers) for p, c in cuts.items()],
-                   "_pattern string, _epochs int, _below long, _fillers array<long>")
-    once_more = (F.col("_priority") < F.col("_below")) | F.array_contains("_fillers", F.col("_priority"))
-    return rows.join(table, "_pattern").withColumn("_copies", F.col("_epochs") + once_more.cast("int")).drop(
-        "_epochs", "_below", "_fillers")
+    table = _table(rows.sparkSession, [(p, c.epochs, c.spans) for p, c in cuts.items()], f"_pattern string, _epochs int, _spans {SPANS}")
+    return rows.join(table, "_pattern").withColumn("_copies", F.col("_epochs") + in_spans().cast("int")).drop("_epochs", "_spans")
 
 
 def plan_mix(rows: DataFrame, weights, most: int) -> tuple[dict[str, Cut], dict, dict]:

@@ -63,6 +63,16 @@ def test_mix_meets_targets(docs, rows, nothing):
     assert mixing.mixed_sizes(nothing).count() == 0 and mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_passes_over_a_document_longer_than_the_words_missing(spark):
+    # One long document and many short ones; every seed puts the long one elsewhere in the order.
+    rows = [(0, "w " * 20_000, "a"), *((i, "w " * 50, "a") for i in range(1, 201)), (201, "w " * 10_000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).cache()
+    for seed in range(4):
+        got = mixing.mixed_sizes(docs, lambda sources: [1, 3], seed=seed).filter("source_size = 30000")
+        target, taken = got.agg(F.max("target"), F.sum("taken")).first()
+        assert target == 10_000 and taken == 10_000
+
+
 def test_flow_prefers_documents_not_yet_repeated():
     taken = mixing.route({'["a"]': 10, '["a","b"]': 10, '["b"]': 10}, {"a": 15, "b": 15}, 3)
     assert taken == {'["a"]': 10, '["a","b"]': 10, '["b"]': 10}
