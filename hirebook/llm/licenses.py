@@ -32,6 +32,20 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# Names of licences. They must stand word for word too, but count as labels only.
+NAMES = {
+    "the mit license": "mit",
+    "the apache license": "apache-2",
+    "the bsd license": "bsd",
+    "clause bsd license": "bsd",
+    "gnu general public license": "gpl",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "cc by sa": "cc-by-sa",
+}
+
 # Opening passages of well-known licence texts, found with small changes too.
 TEXTS = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
@@ -48,15 +62,16 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
-def template_runs(spark: SparkSession, phrases: dict[str, str], texts: dict[str, str]) -> DataFrame:
+def template_runs(spark: SparkSession, phrases: dict[str, str], names: dict[str, str], texts: dict[str, str]) -> DataFrame:
     """One row for each run of three words of each template."""
     rows = []
-    for number, (text, label) in enumerate([*phrases.items(), *texts.items()]):
+    kinds = [(*t, True, True) for t in phrases.items()] + [(*t, False, True) for t in names.items()] + [(*t, False, False) for t in texts.items()]
+    for number, (text, label, base, exact) in enumerate(kinds):
         w = text.split()
         if len(w) < RUN:
             raise ValueError(f"a template needs {RUN} words: {text}")
-        rows += [(number, label, number < len(phrases), len(w) - RUN + 1, at, *w[at:at + RUN]) for at in range(len(w) - RUN + 1)]
-    table = spark.createDataFrame(rows, "template int, label string, exact boolean, runs int, at int, t0 string, t1 string, t2 string")
+        rows += [(number, label, base, exact, len(w) - RUN + 1, at, *w[at:at + RUN]) for at in range(len(w) - RUN + 1)]
+    table = spark.createDataFrame(rows, "template int, label string, base boolean, exact boolean, runs int, at int, t0 string, t1 string, t2 string")
     return table.withColumn("key", F.xxhash64("t0", "t1", "t2"))
 
 
@@ -70,27 +85,28 @@ def hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
     same = (F.xxhash64("w0", "w1", "w2") == F.col("key")) & (F.col("w0") == F.col("t0")) & (F.col("w1") == F.col("t1")) & (F.col("w2") == F.col("t2"))
     found = run.join(F.broadcast(templates), same, "left")
     return found.filter(F.col("template").isNotNull() | (F.coalesce("place", F.lit(0)) == 0)).select(
-        "row", "doc_id", "n_words", "template", "label", "exact", "runs", "at", F.col("place").cast("long").alias("place"))
+        "row", "doc_id", "n_words", "template", "label", "base", "exact", "runs", "at", F.col("place").cast("long").alias("place"))
 
 
 def spans(found: DataFrame, slack: int = 4, share: float = 0.6) -> DataFrame:
     """Places of templates: where each starts, how much of it is there, and its label."""
-    diagonals = found.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "runs",
+    diagonals = found.groupBy("row", "doc_id", "n_words", "template", "label", "base", "exact", "runs",
                               (F.col("place") - F.col("at")).alias("start")).agg(F.count("template").alias("votes"))
     in_order = Window.partitionBy("row", "template").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(in_order) > slack)
     merged = diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
-    whole = merged.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "runs", "span").agg(
+    whole = merged.groupBy("row", "doc_id", "n_words", "template", "label", "base", "exact", "runs", "span").agg(
         F.min("start").alias("start"), F.sum("votes").alias("votes"))
     cover = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
     return whole.withColumn("cover", F.when(cover >= F.when(F.col("exact"), 1.0).otherwise(share), cover))
 
 
-def label_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dict[str, str] = TEXTS) -> DataFrame:
-    """One row for each document: places of the phrases, labels of phrases and texts, and a score."""
-    found = spans(hits(docs, template_runs(docs.sparkSession, phrases, texts)))
+def label_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dict[str, str] = TEXTS,
+                    names: dict[str, str] = NAMES) -> DataFrame:
+    """One row for each document: places of the phrases, labels of phrases, names and texts, and a score."""
+    found = spans(hits(docs, template_runs(docs.sparkSession, phrases, names, texts)))
     here = F.col("cover").isNotNull()
-    phrase = here & F.col("exact")
+    phrase = here & F.col("base")
 
     def joined(which: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")

@@ -112,6 +112,16 @@ def test_licenses(docs, nothing):
     assert got[40]["n_words"] == 0 and got[40]["labels"] == "" and licenses.label_documents(nothing).count() == 0
 
 
+def labels_of(spark, texts: list[str]) -> list[tuple]:
+    found = licenses.label_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [(r["labels"], r["n_base"], r["base_labels"]) for r in found.orderBy("doc_id").collect()]
+
+
+def test_names_of_licenses_count_as_labels_only(spark):
+    assert labels_of(spark, ["This work is licensed under the GNU General Public License, version 3.", "A general public license of GNU"]) == [
+        ("gpl", 0, ""), ("", 0, "")]
+
+
 def test_near_copies_equal_brute_force(docs, rows, nothing):
     def sets(text):
         w = (text or "").split()
