@@ -4,7 +4,8 @@ Every run of three words of a document is looked up among the runs of the templa
 hit at word p of the document and word q of a template votes for the diagonal p - q: where
 the template would start. Votes are summed by diagonal, neighbouring diagonals (a word
 more or less in between) are merged into one span, and a span counts when enough of the
-template's runs are in it. Hits compare the words themselves, so a phrase whose every run
+template's runs are in it. Where licences differ in one word only, the span must hold that
+word. Hits compare the words themselves, so a phrase whose every run
 is on one diagonal stands there word for word.
 
 The templates are a parameter and small; they are broadcast. Documents are read once and
@@ -56,6 +57,10 @@ TEXTS = {
     "this work is licensed under a creative commons attribution sharealike license": "cc-by-sa",
 }
 
+# Texts that differ in little more than one word: the word that a span must hold for this label.
+TELLING = {"cc-by-nc": "noncommercial", "cc-by-sa": "sharealike"}
+SLACK = 4
+
 
 def words(text: Column) -> Column:
     """The words of a text in order, with A-Z in lower case."""
@@ -70,8 +75,8 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], names: dict[str,
         w = text.split()
         if len(w) < RUN:
             raise ValueError(f"a template needs {RUN} words: {text}")
-        rows += [(number, label, base, exact, len(w) - RUN + 1, at, *w[at:at + RUN]) for at in range(len(w) - RUN + 1)]
-    table = spark.createDataFrame(rows, "template int, label string, base boolean, exact boolean, runs int, at int, t0 string, t1 string, t2 string")
+        rows += [(number, label, base, exact, len(w) - RUN + 1, at, len(w), None if exact else TELLING.get(label), *w[at:at + RUN]) for at in range(len(w) - RUN + 1)]
+    table = spark.createDataFrame(rows, "template int, label string, base boolean, exact boolean, runs int, at int, length int, telling string, t0 string, t1 string, t2 string")
     return table.withColumn("key", F.xxhash64("t0", "t1", "t2"))
 
 
@@ -80,25 +85,29 @@ def hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
     split = docs.select(row_number_id().alias("row"), "doc_id", words(text_or_empty()).alias("words"))
     split = split.select("row", "doc_id", "words", F.size("words").cast("long").alias("n_words"))
     run = split.select("row", "doc_id", "n_words", "words", F.posexplode_outer("words").alias("place", "w0")).select(
-        "row", "doc_id", "n_words", "place", "w0", F.get("words", F.col("place") + 1).alias("w1"),
+        "row", "doc_id", "n_words", "words", "place", "w0", F.get("words", F.col("place") + 1).alias("w1"),
         F.get("words", F.col("place") + 2).alias("w2"))
     same = (F.xxhash64("w0", "w1", "w2") == F.col("key")) & (F.col("w0") == F.col("t0")) & (F.col("w1") == F.col("t1")) & (F.col("w2") == F.col("t2"))
     found = run.join(F.broadcast(templates), same, "left")
+    # The words where the template would stand, a few more on both sides; "share alike" is "sharealike" too.
+    start = F.greatest(F.col("place") - F.col("at") - SLACK, F.lit(0))
+    around = F.array_join(F.slice("words", start + 1, F.col("place") - F.col("at") + F.col("length") + SLACK - start), "")
+    told = F.when(F.col("telling").isNotNull(), F.contains(around, F.col("telling"))).otherwise(True)
     return found.filter(F.col("template").isNotNull() | (F.coalesce("place", F.lit(0)) == 0)).select(
-        "row", "doc_id", "n_words", "template", "label", "base", "exact", "runs", "at", F.col("place").cast("long").alias("place"))
+        "row", "doc_id", "n_words", "template", "label", "base", "exact", "runs", "at", F.col("place").cast("long").alias("place"), told.alias("told"))
 
 
-def spans(found: DataFrame, slack: int = 4, share: float = 0.6) -> DataFrame:
+def spans(found: DataFrame, slack: int = SLACK, share: float = 0.6) -> DataFrame:
     """Places of templates: where each starts, how much of it is there, and its label."""
     diagonals = found.groupBy("row", "doc_id", "n_words", "template", "label", "base", "exact", "runs",
-                              (F.col("place") - F.col("at")).alias("start")).agg(F.count("template").alias("votes"))
+                              (F.col("place") - F.col("at")).alias("start")).agg(F.count("template").alias("votes"), F.max("told").alias("told"))
     in_order = Window.partitionBy("row", "template").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(in_order) > slack)
     merged = diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
     whole = merged.groupBy("row", "doc_id", "n_words", "template", "label", "base", "exact", "runs", "span").agg(
-        F.min("start").alias("start"), F.sum("votes").alias("votes"))
+        F.min("start").alias("start"), F.sum("votes").alias("votes"), F.max("told").alias("told"))
     cover = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
-    return whole.withColumn("cover", F.when(cover >= F.when(F.col("exact"), 1.0).otherwise(share), cover))
+    return whole.withColumn("cover", F.when(F.col("told") & (cover >= F.when(F.col("exact"), 1.0).otherwise(share)), cover))
 
 
 def label_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES, texts: dict[str, str] = TEXTS,

@@ -122,6 +122,12 @@ def test_names_of_licenses_count_as_labels_only(spark):
         ("gpl", 0, ""), ("", 0, "")]
 
 
+def test_the_word_that_differs_tells_similar_licenses_apart(spark):
+    notice = "filler words here. This work is licensed under a Creative Commons Attribution{} License"
+    got = labels_of(spark, [notice.format(kind) for kind in ("", "-ShareAlike", " Sharealike", "-NonCommercial", " noncommercial 4.0 International")])
+    assert [g[0] for g in got] == ["", "cc-by-sa", "cc-by-sa", "cc-by-nc", "cc-by-nc"]
+
+
 def test_near_copies_equal_brute_force(docs, rows, nothing):
     def sets(text):
         w = (text or "").split()
