@@ -7,7 +7,9 @@ node, of long and short prefixes, compares its members with one centre only, so
 group of near copies becomes one class through a number of comparisons that grows with its
 size, not with its square. Then the candidates that are not in one class yet are compared,
 if they have one of their rarest shingles in common, as all near copies do.
-Every link is verified on the words of both texts.
+Every link is verified on the words of both texts. Links are counted once the classes are
+known: both ends of a link are in one class, so each class is cut into blocks, and every two
+blocks are compared as a whole, without a row for each pair.
 
 Texts with equal shingle sets count as one text throughout. A text of one to four words has
 one shingle, all its words; texts without words are in no class but their own. Null texts
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DoubleType
 
@@ -31,6 +34,8 @@ from hirebook.llm.rolling import PrefixHashes, scramble
 WORDS, THRESHOLD = 5, 0.8
 TREES, DEPTH = 16, 8
 SHINGLES_AT_ONCE = 100_000
+# Texts and shingles in a block of a class, and shingles compared at once.
+BLOCK_TEXTS, BLOCK_SHINGLES, COLUMNS = 512, 2_000_000, 4096
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 PLACES = np.random.default_rng(5).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = np.random.default_rng(6).integers(1, 2**63, (TREES * DEPTH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -183,8 +188,68 @@ def open_pairs(sets: DataFrame, classes: DataFrame, texts: DataFrame, threshold:
                                          F.col("a.signature").alias("sign_a"), F.col("b.signature").alias("sign_b")), threshold)
 
 
-def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.999) -> DataFrame:
-    """_number, doc_id, class of near copies (its first document), class size and proven links."""
+def overlaps(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard overlap of each set of ``first`` with each of ``second``."""
+    sizes = [np.array([len(x) for x in side]) for side in (first, second)]
+    values = [np.concatenate(side) for side in (first, second)]
+    common = np.intersect1d(*(np.unique(v) for v in values))
+    cells = []
+    for value, size in zip(values, sizes):
+        column = np.minimum(np.searchsorted(common, value), max(len(common) - 1, 0))
+        held = common[column] == value if len(common) else np.zeros(len(value), bool)
+        column, row = column[held], np.repeat(np.arange(len(size)), size)[held]
+        order = np.argsort(column, kind="stable")
+        cells.append((column[order], row[order]))
+    both = np.zeros((len(first), len(second)))
+    for start in range(0, len(common), COLUMNS):
+        parts = []
+        for (column, row), size in zip(cells, sizes):
+            a, b = np.searchsorted(column, [start, start + COLUMNS])
+            part = np.zeros((len(size), min(COLUMNS, len(common) - start)), np.float32)
+            part[row[a:b], column[a:b] - start] = 1
+            parts.append(part)
+        both += parts[0] @ parts[1].T
+    return both / (sizes[0][:, None] + sizes[1] - both)
+
+
+def count_links(sets: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """For each set in a class with others, the documents of other sets that overlap with it enough."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column("text")):
+                found = shingles(text.as_buffer().to_pybytes()).view(np.int64)
+                yield pa.record_batch([*(c.slice(i, 1) for c in batch.columns[:-1]), pa.array([len(found)], pa.int64()), pa.array([found], pa.list_(pa.int64()))],
+                                      names=[*batch.schema.names[:-1], "size", "shingles"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        sides = [group.filter(pa.compute.equal(group["block"], group[side][0])) for side in ("first", "second")]
+        held = [[x.values.to_numpy().view(np.uint64) for x in side["shingles"]] for side in sides]
+        number, copies = ([side[name].to_numpy() for side in sides] for name in ("shingle_set", "copies"))
+        linked = (overlaps(*held) >= threshold) & (number[0][:, None] != number[1])
+        found = [(number[0], linked @ copies[1])]
+        if group["first"][0] != group["second"][0]:
+            found.append((number[1], copies[0] @ linked))
+        return pa.table({"shingle_set": np.concatenate([f[0] for f in found]), "partners": np.concatenate([f[1] for f in found])})
+
+    members = classes.select(F.col("node").alias("shingle_set"), F.col("component").alias("class")).join(sets.select("shingle_set", "copies"), "shingle_set")
+    rows = written(members.join(texts, "shingle_set").select("shingle_set", "class", "copies", "text").mapInArrow(
+        split, "shingle_set long, class long, copies long, size long, shingles array<long>"), "class-shingles")
+    blocks = rows.groupBy("class").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    # Few classes have several blocks, so no class has to meet in one task to learn its number.
+    placed = rows.join(F.broadcast(blocks.filter("blocks > 1")), "class", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).withColumn(
+        "block", F.pmod(F.xxhash64("shingle_set"), "blocks"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "class", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "shingle_set", "copies", "shingles").repartition("class", "first", "second")
+    found = met.groupBy("class", "first", "second").applyInArrow(compare, "shingle_set long, partners long")
+    return found.groupBy("shingle_set").agg(F.sum("partners").alias("partners"))
+
+
+def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.999, with_links: bool = True) -> DataFrame:
+    """_number, doc_id, class of near copies (its first document), class size and links.
+
+    Without ``with_links`` only links to documents with the same shingles are counted.
+    """
     sketches = written(sketched(docs, recall), "sketches")
     sets = written(sketches.filter("shingle_set is not null").groupBy("shingle_set").agg(
         F.min(F.struct("text_hash", "n_bytes")).alias("text"), F.count("*").alias("copies"),
@@ -205,8 +270,7 @@ def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.
     links = links.union(more).distinct()
     classes = components(links)
 
-    partners = links.union(links.select("b", "a")).join(sets.select(F.col("shingle_set").alias("b"), "copies"), "b").groupBy(
-        F.col("a").alias("shingle_set")).agg(F.sum("copies").alias("partners"))
+    partners = count_links(sets, classes, texts, threshold) if with_links else sets.limit(0).select("shingle_set", F.lit(0).alias("partners"))
     own = F.coalesce("component", "shingle_set")
     of_set = sets.join(classes, sets["shingle_set"] == classes["node"], "left").join(partners, "shingle_set", "left").select(
         "shingle_set", own.alias("class"), "copies", (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
@@ -220,7 +284,7 @@ def classified(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.
 
 
 def near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.999) -> DataFrame:
-    """One row for each document: its class of near copies, the class's size and the links proven."""
+    """One row for each document: its class of near copies, the class's size and the document's links."""
     rows = docs.select(row_number_id().alias("_number"), "doc_id", "text")
     return classified(rows, threshold, recall).select("doc_id", "class_id", "class_size", "n_links")
 
@@ -228,5 +292,5 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0
 def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.999) -> DataFrame:
     """The first document of each class of near copies, with all its columns."""
     rows = written(docs.select(F.struct("*").alias("_row"), row_number_id().alias("_number")), "numbered-texts")
-    found = classified(rows.select("_number", "_row.doc_id", "_row.text"), threshold, recall)
+    found = classified(rows.select("_number", "_row.doc_id", "_row.text"), threshold, recall, with_links=False)
     return rows.join(found.filter(~F.col("first")).select("_number"), "_number", "left_anti").select("_row.*")

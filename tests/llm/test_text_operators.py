@@ -142,6 +142,23 @@ def test_near_copies_equal_brute_force(docs, rows, nothing):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_near_copies_count_every_link(spark, monkeypatch):
+    # A large class whose texts all differ in a few words, so that some of its pairs are links and some are not.
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 50)
+    rng = random.Random(8)
+    base = [rng.choice(WORDS) for _ in range(200)]
+    texts = []
+    for i in range(150):
+        changed = list(base)
+        for at in rng.sample(range(200), rng.randrange(5)):
+            changed[at] = f"new{i}"
+        texts.append(" ".join(changed))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    want = {i: sum(i != j and len(a & b) / len(a | b) >= 0.8 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    got = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_links"] for r in got} == want and len(set(want.values())) > 2
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "made up " * 30
     pages = [(3, "u", page), (1, "u\r\nX: y", page), (2, None, page), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", page)]
