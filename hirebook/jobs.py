@@ -436,7 +436,9 @@ def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.stored_names(_t(spark, tables_dir).uploads)
+    files = _t(spark, tables_dir).uploads
+    uploads.write_uploads(files, sinks.new_folder(spark, "ingest_uploads")).count()
+    return uploads.stored_names(files)
 
 
 # Streams --------------------------------------------------------------------------------
@@ -457,13 +459,17 @@ def stream_accruals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_close_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return stream_closing.stream_close_orders(spark, t.path("request_log"), t.rental_lines, t.stock_units).outcomes
+    closed = stream_closing.stream_close_orders(spark, t.path("request_log"), t.rental_lines, t.stock_units)
+    sinks.store(spark, "stream_close_orders", {"rental_lines": closed.lines, "stock_units": closed.stock_units})
+    return closed.outcomes
 
 
 def stream_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     targets = {"stock_units": t.stock_units, "rental_orders": t.rental_orders, "rental_lines": t.rental_lines}
-    return stream_updates.stream_status_updates(spark, t.path("request_log"), t.api_specs, targets).changes
+    updated = stream_updates.stream_status_updates(spark, t.path("request_log"), t.api_specs, targets)
+    sinks.store(spark, "stream_status_updates", updated.tables)
+    return updated.changes
 
 
 def stream_otp(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def write_uploads(uploads: DataFrame, target: str) -> DataFrame:
     def write(batches):
         import pandas as pd
         from pyarrow import fs as pafs
-        filesystem, root = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        # Spark also writes a local folder as file:/folder.
+        local = target.removeprefix("file:") if target.startswith("file:/") and "://" not in target else target
+        filesystem, root = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             sizes = []
