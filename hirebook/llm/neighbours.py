@@ -3,9 +3,9 @@
 Vectors are first put in order several times, each time by their nearest of a few other
 pivots and a random direction, and compared inside short stretches of each order. That gives every vector some
 neighbours. Then rounds of Spark joins bring together the neighbours of each vector, and
-its neighbours' neighbours, until the graph hardly improves. A query searches greedily:
+its neighbours' neighbours, until no vector gets a closer neighbour. A query searches greedily:
 from its own place in the graph it follows the neighbours of the closest vectors found so
-far. Distances are Euclidean, in double precision for all results.
+far, until they lead to no closer one. Distances are Euclidean, in double precision for all results.
 
 Equal vectors are one node of the graph, so a vector that a third of all rows share does
 not fill up the neighbourhoods; of its rows only the ``k + 1`` smallest ids can be results.
@@ -66,6 +66,11 @@ def nearest(edges: DataFrame, k: int, order: Column | str = "distance") -> DataF
     return edges.withColumn("_place", place).filter(F.col("_place") <= k).drop("_place")
 
 
+def shortest(edges: DataFrame) -> DataFrame:
+    """Each pair once. Its distance never grows, however it was rounded, so rounds come to an end."""
+    return edges.groupBy("node", "near").agg(F.min("distance").alias("distance"))
+
+
 def first_graph(nodes: DataFrame, k: int, orders: int, pivots: int, stretch: int) -> DataFrame:
     """Neighbours found inside short stretches of several orders of all vectors."""
     sample = nodes.orderBy(F.xxhash64("node")).limit(orders * pivots).select("embedding").collect()
@@ -133,21 +138,19 @@ def descend(graph: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
             yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
     gathered = around.join(small, "near").select("node", "near", "embedding").repartition("node").sortWithinPartitions("node")
-    return nearest(graph.union(gathered.mapInArrow(introduce, EDGES)).dropDuplicates(["node", "near"]), k)
+    return nearest(shortest(graph.union(gathered.mapInArrow(introduce, EDGES))), k)
 
 
-def build_graph(nodes: DataFrame, k: int = 20, orders: int = 6, pivots: int = 8, stretch: int = 8192,
-                rounds: int = 6, still: float = 0.05) -> DataFrame:
+def build_graph(nodes: DataFrame, k: int = 20, orders: int = 6, pivots: int = 8, stretch: int = 8192) -> DataFrame:
     """The k nearest neighbours of each node (node, near, distance), approximately.
 
-    Rounds end when less than a share ``still`` of all neighbours is new.
+    Rounds end when none brings a closer neighbour.
     """
-    graph = written(nearest(first_graph(nodes, k, orders, pivots, stretch).dropDuplicates(["node", "near"]), k), "graph")
-    for _ in range(rounds):
+    graph = written(nearest(shortest(first_graph(nodes, k, orders, pivots, stretch)), k), "graph")
+    while True:
         before, graph = graph, written(descend(graph, nodes, k), "graph")
-        if graph.join(before, ["node", "near"], "left_anti").count() <= still * graph.count():
-            break
-    return graph
+        if graph.join(before, ["node", "near"], "left_anti").isEmpty():
+            return graph
 
 
 @F.arrow_udf(DoubleType())
@@ -155,7 +158,7 @@ def euclidean(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.sqrt(((matrix(a) - matrix(b)) ** 2).sum(axis=1)))
 
 
-def search(starts: DataFrame, graph: DataFrame, nodes: DataFrame, width: int = 60, hops: int = 4) -> DataFrame:
+def search(starts: DataFrame, graph: DataFrame, nodes: DataFrame, width: int = 60) -> DataFrame:
     """(node, near, distance) of the closest nodes that a greedy search from each start finds."""
     own = nodes.join(starts, "node").select("node", F.col("embedding").alias("own"))
     vectors = nodes.select(F.col("node").alias("near"), "embedding")
@@ -168,14 +171,12 @@ def search(starts: DataFrame, graph: DataFrame, nodes: DataFrame, width: int = 6
     graph = written(graph.union(back).select("node", "near").distinct(), "links")
     found = written(measured(starts.join(graph, "node").select("node", "near")), "found")
     fresh = found
-    for _ in range(hops):
+    while not fresh.isEmpty():
         step = fresh.select("node", F.col("near").alias("via")).join(graph.select(F.col("node").alias("via"), "near"), "via")
         new = step.select("node", "near").filter("node != near").distinct().join(found, ["node", "near"], "left_anti")
         known = found.select("*", F.lit(False).alias("new"))
         found = written(nearest(measured(new).select("*", F.lit(True).alias("new")).union(known), width), "found")
         fresh, found = found.filter("new").drop("new"), found.drop("new")
-        if fresh.isEmpty():
-            break
     return found
 
 

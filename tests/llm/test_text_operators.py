@@ -181,6 +181,14 @@ def test_neighbours_equal_brute_force(spark):
     assert [tuple(r)[:3] for r in got] == want
 
 
+def test_search_goes_on_while_it_finds_closer_vectors(spark):
+    # Each vector is linked to the next one only, so the search has to walk along the whole line.
+    nodes = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(9)], "node long, embedding array<double>")
+    graph = spark.createDataFrame([(i, i + 1, 1.0) for i in range(8)], "node long, near long, distance double")
+    found = neighbours.search(nodes.filter("node = 0").select("node"), graph, nodes)
+    assert sorted(r["near"] for r in found.collect()) == list(range(1, 9))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(5)
     texts = [(i, " ".join(rng.choice(WORDS) for _ in range(30)) + (f" grumf{rng.choice('abc')} scum" if i % 4 == 0 else "")) for i in range(600)]
