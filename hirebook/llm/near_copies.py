@@ -1,8 +1,8 @@
 """Find documents whose sets of five-word shingles overlap by 80 % or more (Jaccard).
 
-Each text has a MinHash signature that serves as its label in the trees of an LSH forest:
-texts that share a prefix of their labels in some tree are candidates. The prefix is
-shortened until pairs at the threshold share one with the wanted recall. At first each
+Each text has a MinHash signature that gives it a label in each of several trees: texts that
+share a prefix of their labels in some tree are candidates. Prefixes have two fixed lengths,
+the whole label and the longest with which pairs at the threshold reach the wanted recall. At first each
 node, of long and short prefixes, compares its members with one centre only, so a large
 group of near copies becomes one class through a number of comparisons that grows with its
 size, not with its square. Then the candidates that are not in one class yet are compared,
