@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hirebook.session import checkpoint_root
@@ -36,3 +40,17 @@ def text_or_empty(column: str = "text") -> Column:
 def row_number_id() -> Column:
     """A number for each row, unique in the table; fixed once the table is written."""
     return F.monotonically_increasing_id()
+
+
+def in_portions(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces whose values of ``column`` hold about ``size`` bytes, or one longer value.
+
+    What a task makes of its rows then stays small however many long texts a batch holds.
+    """
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        portion = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                yield batch.slice(start, end - start)

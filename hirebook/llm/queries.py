@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hirebook.llm import (
     bpe,
     exact_dedup,
+    fill_in_middle,
     licenses,
     mixing,
     near_copies,
     neighbours,
+    packing,
     repeated_spans,
+    resampling,
     token_counts,
     toxicity,
     warc,
@@ -74,3 +77,20 @@ def section_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     """Tokens of each section of each document."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(table(spark, tables_dir, "documents"), file)
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which quarter of the documents to take so that their wording resembles the benchmark's."""
+    scores = resampling.resampled(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return scores.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_in_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts rearranged for learning to fill in the middle, and put back, as digests."""
+    return fill_in_middle.digests(fill_in_middle.restored(fill_in_middle.rearranged(table(spark, tables_dir, "documents"))))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2,048 tokens."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.digests(packing.packed(table(spark, tables_dir, "documents"), file))
