@@ -125,8 +125,9 @@ def served(queues: DataFrame, window: int, weights: DataFrame | None) -> DataFra
         shares = shares.join(given, F.col("source").eqNullSafe(F.col("given")), "left") \
             .select("source", F.coalesce("wanted", F.lit(1.0)).alias("weight"))
     credit = shares.select(F.col("source").alias("owner"), (window * F.col("weight") / F.sum("weight").over(Window.partitionBy())).alias("credit"))
-    places = places.join(credit, F.col("source").eqNullSafe(F.col("owner"))).select(
-        F.col("source").alias("owner"), F.col("task").alias("owner_task"), "earlier", "credit")
+    # Written, so that its size is known where Spark chooses how to join it to the tokens.
+    places = written(places.join(credit, F.col("source").eqNullSafe(F.col("owner"))).select(
+        F.col("source").alias("owner"), F.col("task").alias("owner_task"), "earlier", "credit"), "queue-places")
     place = F.col("earlier") + F.col("place")
     return queues.join(places, F.col("source").eqNullSafe(F.col("owner")) & (F.col("task") == F.col("owner_task"))) \
         .withColumn("place", place).withColumn("round", F.ceil(F.col("place") / F.col("credit")) - 1) \
