@@ -22,14 +22,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "hirebook-llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The table cuts the lineage: a lost executor costs a reread, not a recomputation, and
     row numbers assigned before the write stay as they are.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

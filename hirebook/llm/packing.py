@@ -143,7 +143,7 @@ def packed(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int
     its share of all tokens, so that all last to the end. ``longest`` (at most ``window``)
     bounds the segments, and so how far a source may be off its share.
     """
-    queues = written(segments(docs, tokenizer_file, end_id, longest), "token-queues")
+    queues = written(segments(docs, tokenizer_file, end_id, longest), "token-queues", compression="zstd")
     rounds = served(queues, window, weights)
     blocks = rounds.groupBy("block").agg(F.sum("length").alias("tokens")).withColumn("group", F.floor(F.col("block") / BLOCKS_IN_GROUP))
     groups = blocks.groupBy("group").agg(F.sum("tokens").alias("tokens"))
