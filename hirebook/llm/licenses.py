@@ -40,6 +40,12 @@ NAMES = {
     "the bsd license": "bsd",
     "clause bsd license": "bsd",
     "gnu general public license": "gpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "creative commons attribution 4 0": "cc-by",
+    "cc by 4 0": "cc-by",
     "creative commons attribution noncommercial": "cc-by-nc",
     "creative commons attribution non commercial": "cc-by-nc",
     "creative commons attribution sharealike": "cc-by-sa",
@@ -53,12 +59,15 @@ TEXTS = {
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache-2",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution noncommercial license": "cc-by-nc",
     "this work is licensed under a creative commons attribution sharealike license": "cc-by-sa",
 }
 
-# Texts that differ in little more than one word: the word that a span must hold for this label.
-TELLING = {"cc-by-nc": "noncommercial", "cc-by-sa": "sharealike"}
+# Texts that differ in little more than one word: what a span, written without spaces, must hold for this label.
+TELLING = {"cc-by-nc": "noncommercial", "cc-by-sa": "sharealike", "gpl": "gnugeneral", "lgpl": "gnulesser", "agpl": "gnuaffero"}
 SLACK = 4
 
 
@@ -106,7 +115,7 @@ def spans(found: DataFrame, slack: int = SLACK, share: float = 0.6) -> DataFrame
     merged = diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
     whole = merged.groupBy("row", "doc_id", "n_words", "template", "label", "base", "exact", "runs", "span").agg(
         F.min("start").alias("start"), F.sum("votes").alias("votes"), F.max("told").alias("told"))
-    cover = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
+    cover = F.when(F.col("template").isNotNull(), F.least(F.col("votes") / F.col("runs"), F.lit(1.0)))
     return whole.withColumn("cover", F.when(F.col("told") & (cover >= F.when(F.col("exact"), 1.0).otherwise(share)), cover))
 
 

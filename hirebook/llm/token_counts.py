@@ -1,9 +1,8 @@
 """Count tokens by section of a document, from one encoding of the whole document.
 
 Encoding sections one by one would miscount: a token may reach across a border. Here each
-document is encoded once, the tokens' character spans are joined to the spans of its
-sections, and a token that crosses a border belongs to the section that holds its first
-character. So the counts of a document's sections add up to the tokens of the document.
+document is encoded once, the tokens' spans are joined to the spans of its sections, and a
+token that crosses a border belongs to the section that holds its first character. So the counts of a document's sections add up to the tokens of the document.
 
 Sections are the document's lines, grouped into sections of at least ``least`` characters;
 a section ends with a line break. Null texts count as empty; an empty text has one empty
@@ -18,9 +17,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from hirebook.llm.common import text_or_empty
+from hirebook.llm.byte_bpe import ByteEncoder
+from hirebook.llm.common import in_portions, text_or_empty
 
 
 def section_starts(text: str, least: int) -> list[int]:
@@ -32,7 +31,7 @@ def section_starts(text: str, least: int) -> list[int]:
     return starts
 
 
-def tokens_by_section(token_starts: np.ndarray, starts: list[int]) -> np.ndarray:
+def tokens_by_section(token_starts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Interval join of both sorted lists: tokens whose first character is in each section."""
     first = np.searchsorted(token_starts, starts, side="left")
     return np.diff(np.append(first, len(token_starts)))
@@ -44,20 +43,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, least: int = 1000) -> Dat
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(spec.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
-        for batch in batches:
+        encoder = ByteEncoder(spec.value)
+        for batch in in_portions(batches, "text"):
             ids, number, begin, length, tokens = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 starts = section_starts(text, least)
-                spans = np.array(tokenizer.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
+                lengths = np.diff([*starts, len(text)]).tolist()
+                in_bytes = np.cumsum([0, *(len(text[a:a + n].encode()) for a, n in zip(starts, lengths))])[:-1]
                 ids += [row] * len(starts)
                 number += range(len(starts))
                 begin += starts
-                length += np.diff([*starts, len(text)]).tolist()
-                tokens += tokens_by_section(spans[:, 0], starts).tolist()
+                length += lengths
+                tokens += tokens_by_section(encoder.starts(encoder.encode(text, specials=False)), in_bytes).tolist()
             yield pa.record_batch([batch.column("doc_id").take(pa.array(ids, pa.int64())), pa.array(number, pa.int32()),
                                    pa.array(begin, pa.int64()), pa.array(length, pa.int64()), pa.array(tokens, pa.int64())],
                                   names=["doc_id", "section", "first_char", "n_chars", "n_tokens"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -105,6 +106,22 @@ def test_section_tokens_add_up(docs, rows):
     assert tuple(got) == (sum(len(library.encode(r[1] or "").ids) for r in rows), sum(len(r[1] or "") for r in rows))
 
 
+def test_tokens_of_each_section(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["é 🙂\nab cd\n\n x" * 9, "日本\n" * 30, "\n\n\n", "<|endoftext|>\nab"]
+    library = Tokenizer.from_file(file)
+    library.encode_special_tokens = True
+    want = []
+    for i, text in enumerate(texts):
+        tokens = [library.id_to_token(t) for t in library.encode(text).ids]
+        starts = np.cumsum([0, *map(len, tokens)])[:-1]  # a token's characters are its bytes
+        cuts = token_counts.section_starts(text, 5)
+        byte_cuts = [len(text[:c].encode()) for c in cuts] + [len(text.encode())]
+        want += [(i, n, int(((starts >= a) & (starts < b)).sum())) for n, (a, b) in enumerate(zip(byte_cuts, byte_cuts[1:]))]
+    got = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file, least=5)
+    assert sorted(map(tuple, got.select("doc_id", "section", "n_tokens").collect())) == want
+
+
 def test_licenses(docs, nothing):
     got = {r["doc_id"]: r for r in licenses.label_documents(docs).collect()}
     found = got[49]
@@ -112,6 +129,22 @@ def test_licenses(docs, nothing):
     assert got[40]["n_words"] == 0 and got[40]["labels"] == "" and licenses.label_documents(nothing).count() == 0
 
 
+def test_licence_places_and_scores_by_brute_force(docs, rows):
+    got = {(r["doc_id"], r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["score"] > 0) for r in licenses.label_documents(docs).collect()}
+    want = set()
+    for doc_id, text, *_ in rows:
+        words = re.findall("[^\\x00-\\x2f\\x3a-\\x60\\x7b-\\x7f]+", (text or "").lower())
+        places = [i for phrase in map(str.split, licenses.PHRASES) for i in range(len(words)) if words[i:i + len(phrase)] == phrase]
+        want.add((doc_id, len(words), len(places), min(places, default=None), max(places, default=None), bool(places)))
+    assert got == want
+
+
+def test_related_gnu_licences_are_told_apart(spark):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    texts = [notice.format(kind) for kind in ("", "Lesser ", "Affero ")]
+    assert [labels for labels, *_ in labels_of(spark, texts)] == ["gpl", "lgpl", "agpl"]
+
+
 def labels_of(spark, texts: list[str]) -> list[tuple]:
     found = licenses.label_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     return [(r["labels"], r["n_base"], r["base_labels"]) for r in found.orderBy("doc_id").collect()]
