@@ -154,20 +154,31 @@ class Suffixes:
         return same
 
 
-def repeated_windows(anchor: np.ndarray, lead: np.ndarray, windows: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each window of the given regions in turn, whether another region has it too."""
-    row = np.repeat(np.arange(len(windows)), windows)
-    number = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    start = offsets[row] + number
-    key = np.unique(anchor, return_inverse=True)[1][row] * LENGTH + lead[row] - number
-    order = np.argsort(key, kind="stable")
+def repeated_windows(anchor: np.ndarray, lead: np.ndarray, windows: np.ndarray, data: np.ndarray, offsets: np.ndarray,
+                     at_once: int = 200_000) -> np.ndarray:
+    """For each window of the given regions in turn, whether another region has it too.
+
+    Equal windows have the anchor at the same place, so places are compared one stretch after
+    another, each with about ``at_once`` windows.
+    """
+    group = np.unique(anchor, return_inverse=True)[1]
     suffixes = Suffixes(data)
-    ordered = suffixes.sort(start[order], key[order])
-    neighbours = np.flatnonzero(key[order][1:] == key[order][:-1])
-    twice = neighbours[suffixes.equal(ordered[neighbours], ordered[neighbours + 1])]
     found = np.zeros(len(data) + 1, bool)
-    found[ordered[twice]] = found[ordered[twice + 1]] = True
-    return found[start]
+    reach = int(lead.max(initial=0)) + 1
+    step = max(1, reach * at_once // max(1, int(windows.sum())))
+    for place in range(0, reach, step):
+        # Window i of a region has its anchor at place lead - i.
+        first = np.clip(lead - place - step + 1, 0, windows).astype(np.int64)
+        count = np.clip(lead - place + 1, 0, windows) - first
+        row = np.repeat(np.arange(len(windows)), count)
+        number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + first[row]
+        key = group[row] * LENGTH + lead[row] - number
+        order = np.argsort(key, kind="stable")
+        ordered = suffixes.sort((offsets[row] + number)[order], key[order])
+        neighbours = np.flatnonzero(key[order][1:] == key[order][:-1])
+        twice = neighbours[suffixes.equal(ordered[neighbours], ordered[neighbours + 1])]
+        found[ordered[twice]] = found[ordered[twice + 1]] = True
+    return np.concatenate([found[a:a + n] for a, n in zip(offsets.tolist(), windows.tolist())] or [found[:0]])
 
 
 def runs(anchor: np.ndarray, region: np.ndarray, windows: np.ndarray, hit: np.ndarray) -> pa.RecordBatch:

@@ -133,23 +133,23 @@ class Classifier:
     def score(self, text: Column) -> Column:
         base, weights = self.base, self.weights
 
-        @F.pandas_udf("double")
-        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("double")
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known: dict[str, frozenset[str]] = {}
             none = frozenset()
 
             def telling(word: str) -> frozenset[str]:
-                if len(known) >= 150_000:
+                if len(known) >= 50_000:
                     known.clear()
                 found = known[word] = frozenset(p for p in patterns_of(word) if p in weights) or none
                 return found
 
             for texts in batches:
                 logits = []
-                for text in texts:
-                    held = {known[w] if w in known else telling(w) for w in (text or "").lower().split()}
+                for text in texts:  # one text at a time becomes a Python string
+                    held = {known[w] if w in known else telling(w) for w in (text.as_py() or "").lower().split()}
                     logits.append(base + sum(weights[p] for p in sorted(frozenset().union(*held))))
-                yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(logits), -500, 500))))
+                yield pa.array(1 / (1 + np.exp(-np.clip(np.array(logits, float), -500, 500))))
 
         return scores(text)
 
