@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirebook.functions.validation import CLOSE_ACTIONS
 from hirebook.operators import accounts, billing, catalog, orders as order_ops, request_log, stock
-from hirebook.plans import closing, notifications, orders, products, registry, replay, status_updates
+from hirebook.plans import account_log, closing, notifications, orders, products, registry, replay, status_updates
 from hirebook.sources import requests, sinks, uploads
 from hirebook.session import apply_defaults
 from hirebook.sources.tables import Tables
@@ -420,6 +420,17 @@ def verify_otp_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.verify_otp_codes(t.otp_events, t.accounts)
 
 
+def replay_account_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts that the whole history of sign-ups, patches and code checks leaves."""
+    t = _t(spark, tables_dir)
+    out = sinks.Output(spark, "replay_account_log")
+    signed_up = out.write("sign_ups", account_log.sign_ups(t.request_log))
+    replayed = out.write("replayed", account_log.replay_accounts(signed_up, t.request_log, t.otp_events, t.accounts))
+    out.write("accounts", account_log.next_accounts(replayed))
+    out.write("rejects", account_log.rejected_sign_ups(replayed))
+    return account_log.account_report(replayed)
+
+
 # Outputs --------------------------------------------------------------------------------
 
 def render_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:

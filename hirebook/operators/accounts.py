@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.functions import validation
@@ -86,17 +86,22 @@ def registered_accounts(log: DataFrame, accounts: DataFrame) -> DataFrame:
 PATCHED = ["firstname", "lastname", "password_hash", "phone"]
 
 
+def usable_patches() -> dict[str, Column]:
+    """For each column of a decoded patch, its value where it may overwrite an account's, else NULL."""
+    usable = {c: F.col(c) != "" for c in PATCHED}
+    usable["phone"] = usable["phone"] & phone_valid(F.col("phone"))
+    return {c: F.when(usable[c], F.col(c)) for c in PATCHED}
+
+
 def patch_users(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Apply profile patches by email; per column the latest non-empty value wins.
 
     Patches are reduced to one row per email first (partial aggregation), then joined.
     """
     patches = decode_requests(log, "patchUser").filter("decoded")
-    usable = {c: F.col(c) != "" for c in PATCHED}
-    usable["phone"] = usable["phone"] & phone_valid(F.col("phone"))
     latest = patches.groupBy("email").agg(*[
-        F.max_by(F.when(usable[c], F.col(c)), F.when(usable[c], F.col("request_seq"))).alias(f"_new_{c}")
-        for c in PATCHED])
+        F.max_by(value, F.when(value.isNotNull(), F.col("request_seq"))).alias(f"_new_{c}")
+        for c, value in usable_patches().items()])
     joined = accounts.join(latest, "email", "left")
     out = joined.select(
         "id", "email",

@@ -62,6 +62,23 @@ def store(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> str:
     return folder
 
 
+class Output:
+    """What one run of a job writes, in a new folder.
+
+    Each table is read back once written: a job that derives several results from one costly
+    table, such as decoded requests, writes it first and reads the file for all of them.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = new_folder(spark, job)
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        write_table(table, path)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
