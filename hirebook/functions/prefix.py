@@ -1,55 +1,46 @@
-"""Running sums per key that stay parallel when one key holds most of the rows."""
+"""Running aggregates and neighbouring rows per key that stay parallel when one key holds most of the rows.
 
-from __future__ import annotations
+The order column is cut into blocks of a fixed width, so a row's block follows from the row
+alone. Work inside a block is a window of one task; what crosses a block's border comes
+from a table with one row per key and block.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block of the order column; the number of blocks grows with the data up to a cap
-# that keeps the per-key block table and the quantile request small.
-ROWS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 4096
+from hirebook.functions.timeutil import DAY_US
 
+# Widths of a block: consecutive requests of the log, and microseconds of rental starts.
+REQUESTS, WEEK_US = 1 << 20, 7 * DAY_US
 
-def _with_blocks(df: DataFrame, column: str) -> DataFrame:
-    """Add ``_block``: the row's bucket among approximate quantile cuts of ``column``.
 
-    Buckets are found by binary search (``Bucketizer``), so the cost per row does not grow
-    with the number of cuts, and equal values share a bucket.
-    """
-    count = df.count()
-    blocks = min(MAX_BLOCKS, max(1, -(-count // ROWS_PER_BLOCK)))
-    cuts: list[float] = []
-    if blocks > 1:
-        cuts = sorted(set(df.approxQuantile(column, [i / blocks for i in range(1, blocks)], 0.001)))
-    if not cuts:
-        return df.withColumn("_block", F.lit(0.0))
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_block_on", outputCol="_block",
-                            handleInvalid="keep")
-    return bucketizer.transform(df.withColumn("_block_on", F.col(column).cast("double"))).drop("_block_on")
-
-
-def aggregate_before(df: DataFrame, key: str, block_on: str, order: list[str], value: str, how: str,
-                     alias: str) -> DataFrame:
+def _with_blocks(df: DataFrame, column: str, width: int) -> DataFrame:
+    return df.withColumn("_block", F.floor(F.col(column) / width))
+
+
+def _list(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else key
+
+
+def aggregate_before(df: DataFrame, key: str | list[str], block_on: str, width: int, order: list[str], value: str,
+                     how: str, alias: str) -> DataFrame:
     """Add ``alias`` = sum or max (``how``) of ``value`` over the key's rows earlier in ``order``.
 
-    ``order`` starts with ``block_on``, which is cut into blocks at approximate quantiles (a
-    handful of numbers reach the driver); equal ``block_on`` values share a block. The
-    result combines the key's earlier blocks (an aggregate and a window over at most one
-    row per key and block) with a running aggregate inside the row's own block, so a key
-    holding most rows is still spread over many tasks. NULL when nothing came before.
+    ``order`` starts with ``block_on``, a number cut into blocks of ``width``. The result
+    combines the key's earlier blocks with a running aggregate inside the row's own block.
+    NULL when nothing came before.
     """
+    keys = _list(key)
     agg = {"sum": F.sum, "max": F.max}[how]
-    tagged = _with_blocks(df, block_on)
-    per_block = tagged.groupBy(key, "_block").agg(agg(value).alias("_block_agg"))
-    earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(key, "_block", agg("_block_agg").over(earlier_blocks).alias("_offset"))
-    within = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = _with_blocks(df, block_on, width)
+    per_block = tagged.groupBy(*keys, "_block").agg(agg(value).alias("_block_agg"))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*keys, "_block", agg("_block_agg").over(earlier_blocks).alias("_offset"))
+    within = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     summed = tagged.withColumn("_within", agg(value).over(within))
-    joined = summed.join(offsets, [key, "_block"])
+    joined = summed.join(offsets, [*keys, "_block"])
     if how == "sum":
         combined = F.when(F.col("_offset").isNull() & F.col("_within").isNull(), F.lit(None)) \
             .otherwise(F.coalesce("_offset", F.lit(0)) + F.coalesce("_within", F.lit(0)))
@@ -58,31 +49,42 @@ def aggregate_before(df: DataFrame, key: str, block_on: str, order: list[str], v
     return joined.withColumn(alias, combined).drop("_block", "_within", "_offset")
 
 
-def sum_before(df: DataFrame, key: str, order: str, value: str, alias: str) -> DataFrame:
-    """Add ``alias`` = sum of ``value`` over rows of the same ``key`` earlier in ``order``
-    (0 when none); ``order`` must be unique within a key. See :func:`aggregate_before`."""
-    out = aggregate_before(df, key, order, [order], value, "sum", alias)
+def sum_before(df: DataFrame, key: str, order: str, width: int, value: str, alias: str) -> DataFrame:
+    """Add ``alias`` = sum of ``value`` over rows of the same ``key`` earlier in ``order`` (0 when none).
+
+    Rows equal in ``order`` may come in any order. See :func:`aggregate_before`.
+    """
+    out = aggregate_before(df, key, order, width, [order], value, "sum", alias)
     return out.withColumn(alias, F.coalesce(F.col(alias), F.lit(0)).cast("long"))
 
 
-def next_in_order(df: DataFrame, key: str, block_on: str, order: list[str], fields: list[str],
-                  prefix: str = "next_") -> DataFrame:
-    """Add ``<prefix><field>`` from the key's next row in ``order`` (NULL for the last row).
+def _neighbour(df: DataFrame, key: str | list[str], block_on: str, width: int, order: list[str], fields: list[str],
+               prefix: str, following: bool) -> DataFrame:
+    """Add ``<prefix><field>`` from the key's next or previous row in ``order``, NULL where there is none.
 
-    ``order`` starts with ``block_on``. Inside a block the next row comes from a window;
-    the last row of a block takes the first row of the key's next non-empty block, found
-    in a small per-block table, so a key holding most rows is still spread over tasks.
+    Inside a block the row comes from a window; at its border from the key's nearest
+    non-empty block.
     """
-    tagged = _with_blocks(df, block_on)
-    within = Window.partitionBy(key, "_block").orderBy(*order)
-    stepped = tagged.select("*", *[F.lead(f).over(within).alias(f"_in_{f}") for f in fields],
-                            F.lead(F.lit(1)).over(within).isNull().alias("_last_in_block"))
-    firsts = tagged.groupBy(key, "_block").agg(
-        F.min_by(F.struct(*fields), F.struct(*order)).alias("_first"))
-    blocks = Window.partitionBy(key).orderBy("_block")
-    following = firsts.select(key, "_block", F.lead("_first").over(blocks).alias("_following"))
-    joined = stepped.join(following, [key, "_block"])
-    return joined.select(
-        *[c for c in df.columns],
-        *[F.when(F.col("_last_in_block"), F.col(f"_following.{f}")).otherwise(F.col(f"_in_{f}"))
-          .alias(f"{prefix}{f}") for f in fields])
+    keys = _list(key)
+    step, nearest = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    tagged = _with_blocks(df, block_on, width)
+    within = Window.partitionBy(*keys, "_block").orderBy(*order)
+    stepped = tagged.select("*", *[step(f).over(within).alias(f"_in_{f}") for f in fields],
+                            step(F.lit(1)).over(within).isNull().alias("_at_border"))
+    borders = tagged.groupBy(*keys, "_block").agg(nearest(F.struct(*fields), F.struct(*order)).alias("_border"))
+    beyond = borders.select(*keys, "_block", step("_border").over(Window.partitionBy(*keys).orderBy("_block")).alias("_beyond"))
+    joined = stepped.join(beyond, [*keys, "_block"])
+    return joined.select(*df.columns, *[
+        F.when(F.col("_at_border"), F.col(f"_beyond.{f}")).otherwise(F.col(f"_in_{f}")).alias(f"{prefix}{f}") for f in fields])
+
+
+def next_in_order(df: DataFrame, key: str | list[str], block_on: str, width: int, order: list[str],
+                  fields: list[str]) -> DataFrame:
+    """Add ``next_<field>`` from the key's next row; ``order`` starts with ``block_on``."""
+    return _neighbour(df, key, block_on, width, order, fields, "next_", True)
+
+
+def previous_in_order(df: DataFrame, key: str | list[str], block_on: str, width: int, order: list[str],
+                      fields: list[str]) -> DataFrame:
+    """Add ``previous_<field>`` from the key's previous row; ``order`` starts with ``block_on``."""
+    return _neighbour(df, key, block_on, width, order, fields, "previous_", False)

@@ -108,12 +108,15 @@ def daily_accrual_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Orders ---------------------------------------------------------------------------------
 
 def add_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict and totals of every order request; writes new headers and lines, rejects and the next stock."""
     t = _t(spark, tables_dir)
-    placed, lines = orders.add_orders(t.request_log), orders.new_lines(t.request_log)
-    sinks.store(spark, "add_orders", {
-        "rejects": placed.filter("not accepted"), "rental_orders": orders.new_headers(t.request_log),
-        "rental_lines": lines, "stock_units": orders.mark_rented(t.stock_units, lines).drop("changed")})
-    return placed
+    out = sinks.Output(spark, "add_orders")
+    judged = out.write("judged_requests", orders.judged_orders(t.request_log))
+    out.write("rejects", orders.add_orders(judged).filter("not accepted"))
+    out.write("rental_orders_added", orders.new_headers(judged))
+    out.write("rental_lines_added", orders.new_lines(judged))
+    out.write("stock_units", orders.mark_rented(t.stock_units, orders.named_units(judged)).drop("changed"))
+    return orders.add_orders(judged)
 
 
 def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,22 +124,22 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    sinks.store(spark, "append_order_headers", {"rental_orders": orders.new_headers(t.request_log)})
-    return orders.append_order_headers(t.request_log)
+    judged = orders.judged_orders(_t(spark, tables_dir).request_log)
+    added = sinks.Output(spark, "append_order_headers").write("rental_orders_added", orders.new_headers(judged))
+    return added.select(orders.HEADER_REPORT)
 
 
 def append_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    sinks.store(spark, "append_order_lines", {"rental_lines": orders.new_lines(t.request_log)})
-    return orders.append_order_lines(t.request_log)
+    judged = orders.judged_orders(_t(spark, tables_dir).request_log)
+    added = sinks.Output(spark, "append_order_lines").write("rental_lines_added", orders.new_lines(judged))
+    return added.select(orders.LINE_REPORT)
 
 
 def mark_items_rented(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    sinks.store(spark, "mark_items_rented", {
-        "stock_units": orders.mark_rented(t.stock_units, orders.new_lines(t.request_log)).drop("changed")})
-    return orders.mark_items_rented(t.request_log, t.stock_units)
+    marked = orders.mark_rented(t.stock_units, orders.named_units(orders.judged_orders(t.request_log)))
+    marked = sinks.Output(spark, "mark_items_rented").write("stock_units", marked)
+    return marked.select("item_id", "item_code", "category", "status", "changed")
 
 
 def _close_targets(t: Tables, actions: list[str]) -> DataFrame:
@@ -147,9 +150,12 @@ def _close_targets(t: Tables, actions: list[str]) -> DataFrame:
 
 def close_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    closed = closing.close_all(t.request_log, t.rental_lines, t.stock_units)
-    sinks.store(spark, "close_orders", {"rental_lines": closed.lines, "stock_units": closed.stock_units})
-    return closed.outcomes
+    out = sinks.Output(spark, "close_orders")
+    outcomes = out.write("outcomes", closing.close_orders(t.request_log, t.rental_lines))
+    closed = closing.close_all(outcomes, t.rental_lines, t.stock_units)
+    out.write("rental_lines", closed.lines)
+    out.write("stock_units", closed.stock_units)
+    return outcomes
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,11 +185,13 @@ def approx_distinct_renters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stock and catalogue --------------------------------------------------------------------
 
 def add_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The units made from product requests; writes them, new attributes and rejects."""
     t = _t(spark, tables_dir)
-    received = products.receive_stock(t.request_log, t.stock_units, t.attribute_dict)
-    sinks.store(spark, "add_products", {"rejects": received.rejects, "stock_units": received.units,
-                                        "attribute_dict": received.attribute_dict})
-    return products.add_products(t.request_log, t.stock_units)
+    out = sinks.Output(spark, "add_products")
+    decoded = out.write("judged_requests", products.decoded_products(t.request_log))
+    out.write("rejects", products.rejected_products(decoded))
+    out.write("attribute_dict_added", products.new_attributes(decoded, t.attribute_dict))
+    return out.write("stock_units_added", products.add_products(decoded, t.stock_units))
 
 
 def validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,13 +200,15 @@ def validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    sinks.store(spark, "register_attributes", {"attribute_dict": products.new_attributes(t.request_log, t.attribute_dict)})
-    return products.register_attributes(t.request_log, t.attribute_dict)
+    out = sinks.Output(spark, "register_attributes")
+    missing = out.write("missing_attributes", products.register_attributes(products.decoded_products(t.request_log), t.attribute_dict))
+    out.write("attribute_dict_added", products.attribute_rows(missing))
+    return missing
 
 
 def attribute_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return products.attribute_exists(t.request_log, t.attribute_dict)
+    return products.attribute_exists(products.decoded_products(t.request_log), t.attribute_dict)
 
 
 def latest_item_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +217,7 @@ def latest_item_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allocate_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return products.allocate_item_codes(t.request_log, t.stock_units)
+    return products.allocate_item_codes(products.decoded_products(t.request_log), t.stock_units)
 
 
 def format_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,9 +226,8 @@ def format_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    made = products.add_products(t.request_log, t.stock_units)
-    stocked = products.append_items(t.stock_units, made)
-    sinks.store(spark, "append_items", {"stock_units": stocked})
+    made = products.add_products(products.decoded_products(t.request_log), t.stock_units)
+    stocked = sinks.Output(spark, "append_items").write("stock_units", products.append_items(t.stock_units, made))
     return stocked.select("item_id", "item_code", "sub_code", "created_at", "item_seq", "status")
 
 
@@ -319,26 +328,47 @@ def latest_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     targets = {"stock_units": t.stock_units, "rental_orders": t.rental_orders, "rental_lines": t.rental_lines}
-    updated = status_updates.update_tables(t.request_log, t.api_specs, targets)
-    sinks.store(spark, "apply_status_updates", {"rejects": updated.rejects, **updated.tables})
+    out = sinks.Output(spark, "apply_status_updates")
+    judged = out.write("judged_requests", status_updates.judged_updates(t.request_log, t.api_specs, targets))
+    updated = status_updates.update_tables(judged, t.api_specs, targets)
+    for name, table in {"rejects": updated.rejects, **updated.tables}.items():
+        out.write(name, table)
     return updated.changes
 
 
 # Request log ----------------------------------------------------------------------------
 
+def _replayed(spark: SparkSession, t: Tables, out: sinks.Output) -> replay.Replayed:
+    """The replayed log, from requests that are decoded once and written."""
+    targets = {"stock_units": t.stock_units, "rental_orders": t.rental_orders, "rental_lines": t.rental_lines}
+    judged = replay.judged_requests(t.request_log, t.api_specs, targets)
+    judged = replay.Requests(**{route: out.write(f"judged_{route}", rows) for route, rows in vars(judged).items()})
+    return replay.replay_requests(judged, t.rental_orders, t.rental_lines, t.stock_units, t.attribute_dict, t.api_specs)
+
+
 def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every order, close, product and status-update request of the replayed log."""
+    out = sinks.Output(spark, "replay_request_log")
+    replayed = _replayed(spark, _t(spark, tables_dir), out)
+    for name, table in replayed.tables.items():
+        out.write(name, table)
+    return out.write("outcomes", replayed.outcomes)
+
+
+def unit_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a stock unit's category or status that the replayed log causes."""
     t = _t(spark, tables_dir)
-    replayed = replay.replay_request_log(t.request_log, t.rental_orders, t.rental_lines, t.stock_units,
-                                         t.attribute_dict, t.api_specs)
-    sinks.store(spark, "replay_request_log", replayed.tables)
-    return replayed.outcomes
+    out = sinks.Output(spark, "unit_status_history")
+    changes = out.write("unit_changes", _replayed(spark, t, out).unit_changes)
+    return out.write("history", replay.unit_status_history(changes, t.stock_units))
 
 
 def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    sinks.store(spark, "ingest_requests", requests.typed_tables(t.request_log))
-    return requests.ingest_requests(t.request_log)
+    out = sinks.Output(spark, "ingest_requests")
+    typed = out.write("requests", requests.typed_requests(_t(spark, tables_dir).request_log))
+    for name, table in requests.typed_tables(typed).items():
+        out.write(name, table)
+    return typed.select("request_seq", "route", "decoded", "error")
 
 
 def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,8 +466,7 @@ def replay_account_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     messages = notifications.render_notifications(t.request_log, t.rental_orders, t.rental_lines)
-    sinks.store(spark, "render_notifications", {"outbox": messages})
-    return messages
+    return sinks.Output(spark, "render_notifications").write("outbox", messages)
 
 
 def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,7 +490,11 @@ def stream_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_order_jobs.stream_orders(spark, _t(spark, tables_dir).path("request_log")).outcomes
+    """Verdict and totals of every order request; headers and lines are committed by batch, the next stock written."""
+    t = _t(spark, tables_dir)
+    placed = stream_order_jobs.stream_orders(spark, t.path("request_log"))
+    sinks.Output(spark, "stream_orders").write("stock_units", stream_order_jobs.rented_units(placed, t.stock_units))
+    return placed.outcomes
 
 
 def stream_accruals(spark: SparkSession, tables_dir: str) -> DataFrame:

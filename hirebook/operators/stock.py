@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.functions.codes import item_code, unit_sequence
-from hirebook.functions.prefix import aggregate_before, next_in_order
+from hirebook.functions.prefix import WEEK_US, aggregate_before, next_in_order
 from hirebook.functions.timeutil import ts_literal
 from hirebook.operators.billing import distinct_lines, priced_lines
 from hirebook.functions import billing
@@ -74,7 +74,7 @@ def item_utilization(stock: DataFrame, lines: DataFrame, window_start, window_en
         "item_id", "delivery_item_id",
         F.greatest(F.unix_micros("placed"), start_us).alias("s"),
         F.least(F.unix_micros("span_end"), end_us).alias("e"))
-    prior = aggregate_before(clipped, "item_id", "s", ["s", "e", "delivery_item_id"], "e", "max", "prior_end")
+    prior = aggregate_before(clipped, "item_id", "s", WEEK_US, ["s", "e", "delivery_item_id"], "e", "max", "prior_end")
     covered = prior.withColumn(
         "new_us", F.greatest(F.lit(0).cast("long"),
                              F.col("e") - F.greatest(F.col("s"), F.coalesce("prior_end", F.col("s")))))
@@ -133,7 +133,7 @@ def idle_time_between_rentals(lines: DataFrame, as_of) -> DataFrame:
     spans = billing.resolve_dates(distinct_lines(lines), as_of) \
         .filter(F.col("item_id").isNotNull() & (F.col("item_id") != "")) \
         .select("item_id", "delivery_item_id", "placed", "returned", F.unix_micros("placed").alias("placed_us"))
-    nxt = next_in_order(spans, "item_id", "placed_us", ["placed_us", "delivery_item_id"],
+    nxt = next_in_order(spans, "item_id", "placed_us", WEEK_US, ["placed_us", "delivery_item_id"],
                         ["delivery_item_id", "placed"])
     return nxt.filter(F.col("next_delivery_item_id").isNotNull()).select(
         "item_id", "delivery_item_id", "next_delivery_item_id",

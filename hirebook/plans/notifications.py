@@ -24,7 +24,7 @@ def render_notifications(log: DataFrame, headers: DataFrame, lines: DataFrame) -
     A close's amount is its order's accrued total as of the close request's arrival: the
     order's distinct stored lines priced at that time.
     """
-    placed = orders.add_orders(log).filter("accepted").select(
+    placed = orders.add_orders(orders.judged_orders(log)).filter("accepted").select(
         "request_seq", F.lit("order_placed").alias("kind"), F.col("delivery_id").alias("order_id"),
         F.lit(SUBJECTS["order_placed"]).alias("subject"),
         F.format_string(PLACED_BODY, F.col("delivery_id"), F.col("generated_total")).alias("body"))

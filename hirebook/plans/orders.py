@@ -1,5 +1,8 @@
 """Placing orders from the request log.
 
+:func:`judged_orders` decodes, judges and prices every request once; everything else derives
+from its rows, so a job writes them first and reads the file for each result.
+
 Each ``addOrder`` request is decoded, validated and, when accepted, becomes one header and
 one line per element of its ``items``. Lines are priced at the request's ``received_at``
 inside the nested array (``transform`` and ``aggregate``), so totals need no shuffle; only
@@ -9,8 +12,6 @@ line position, so reruns give the same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from hirebook.functions import billing, validation
 from hirebook.functions.ids import stable_id
 from hirebook.functions.timeutil import whole_days
 from hirebook.sources.requests import decode_requests
-from hirebook.sources.tables import RENTAL_LINES, RENTAL_ORDERS, STOCK_UNITS
+from hirebook.sources.tables import RENTAL_LINES, RENTAL_ORDERS
 
 OUTCOME_COLUMNS = ["request_seq", "accepted", "reason", "delivery_id", "customer_id", "status",
                    "line_count", "generated_total", "current_total", "placed_at"]
@@ -89,9 +90,8 @@ def judged_orders(log: DataFrame) -> DataFrame:
          "amounts", zero, lambda acc, x: acc + x["current_amount"])))
 
 
-def add_orders(log: DataFrame) -> DataFrame:
+def add_orders(judged: DataFrame) -> DataFrame:
     """One outcome row per addOrder request; rejected rows carry the reason only."""
-    judged = judged_orders(log)
     keep = F.col("accepted")
     return judged.select(
         "request_seq", "accepted", "reason", "delivery_id",
@@ -101,18 +101,17 @@ def add_orders(log: DataFrame) -> DataFrame:
         F.when(keep, F.col("received_at")).alias("placed_at"))
 
 
-def new_headers(log: DataFrame) -> DataFrame:
+def new_headers(judged: DataFrame) -> DataFrame:
     """One header per accepted request, placed at its arrival time."""
-    judged = judged_orders(log).filter("accepted")
     none = F.lit(None).cast("timestamp")
-    return judged.select(
+    return judged.filter("accepted").select(
         "request_seq", "delivery_id", "customer_id", "inventory_id", "status", "advance_amount",
         F.col("generated_total").alias("generated_amount"), F.col("current_total").alias("current_amount"),
         F.col("received_at").alias("placed_at"), none.alias("expiry_at"), none.alias("declined_at"),
         "contact_name", "contact_number", "shipping_address")
 
 
-def new_lines(log: DataFrame) -> DataFrame:
+def new_lines(judged: DataFrame) -> DataFrame:
     """One row per line of an accepted request, inheriting the header's ids.
 
     Lines are exploded with their resolved times and priced as plain columns afterwards.
@@ -120,7 +119,6 @@ def new_lines(log: DataFrame) -> DataFrame:
     explode derives no filter that the optimizer would push, with the whole decoding,
     down to the scan, and the empty rows are dropped above the explode.
     """
-    judged = judged_orders(log)
     exploded = judged.select("request_seq", "received_at", "delivery_id", "customer_id", "inventory_id",
                              F.posexplode_outer("lines").alias("line_pos", "line")) \
         .filter(F.col("line_pos").isNotNull())
@@ -137,17 +135,11 @@ def new_lines(log: DataFrame) -> DataFrame:
         "condition_out", "condition_in")
 
 
-def append_order_headers(log: DataFrame) -> DataFrame:
-    return new_headers(log).select(
-        "request_seq", "delivery_id", "customer_id", "inventory_id", "status", "advance_amount",
-        "generated_amount", "current_amount", "placed_at", "expiry_at", "declined_at")
-
-
-def append_order_lines(log: DataFrame) -> DataFrame:
-    return new_lines(log).select(
-        "request_seq", "line_pos", "delivery_item_id", "order_id", "item_id", "customer_id", "inventory_id",
-        "rent_amount", "generated_amount", "current_amount", "placed_at", "returned_at", "returned_str",
-        "status")
+# What reports of new headers and lines show.
+HEADER_REPORT = ["request_seq", "delivery_id", "customer_id", "inventory_id", "status", "advance_amount",
+                 "generated_amount", "current_amount", "placed_at", "expiry_at", "declined_at"]
+LINE_REPORT = ["request_seq", "line_pos", "delivery_item_id", "order_id", "item_id", "customer_id", "inventory_id",
+               "rent_amount", "generated_amount", "current_amount", "placed_at", "returned_at", "returned_str", "status"]
 
 
 def mark_rented(stock: DataFrame, item_ids: DataFrame) -> DataFrame:
@@ -163,34 +155,15 @@ def mark_rented(stock: DataFrame, item_ids: DataFrame) -> DataFrame:
         .withColumn("changed", changed).drop("_hit")
 
 
-def mark_items_rented(log: DataFrame, stock: DataFrame) -> DataFrame:
-    rented = mark_rented(stock, new_lines(log).select("item_id"))
-    return rented.select("item_id", "item_code", "category", "status", "changed")
-
-
-@dataclass
-class PlacedOrders:
-    """Everything placing a log of orders produces."""
-
-    outcomes: DataFrame
-    rejects: DataFrame
-    headers: DataFrame
-    lines: DataFrame
-    stock_units: DataFrame
+def named_units(judged: DataFrame) -> DataFrame:
+    """The units that accepted requests name, once for each request."""
+    return judged.select("request_seq", "received_at", "delivery_id", F.explode(F.array_distinct(
+        F.transform("lines", lambda line: line["item_id"]))).alias("item_id"))
 
 
-def place_orders(log: DataFrame, orders: DataFrame, lines: DataFrame, stock: DataFrame) -> PlacedOrders:
-    """The next ``rental_orders``, ``rental_lines`` and ``stock_units`` after a log of orders."""
-    headers = new_headers(log)
-    added = new_lines(log)
-    none_ts = F.lit(None).cast("timestamp")
-    headers_next = orders.unionByName(headers.select(*[
-        F.col(f.name).cast(f.dataType) for f in RENTAL_ORDERS.fields]))
-    lines_next = lines.unionByName(added.withColumn("declined_at", none_ts).select(*[
+def next_orders(judged: DataFrame, orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next ``rental_orders`` and ``rental_lines`` after the judged requests."""
+    headers = new_headers(judged).select(*[F.col(f.name).cast(f.dataType) for f in RENTAL_ORDERS.fields])
+    added = new_lines(judged).withColumn("declined_at", F.lit(None).cast("timestamp"))
+    return orders.unionByName(headers), lines.unionByName(added.select(*[
         F.col(f.name).cast(f.dataType) for f in RENTAL_LINES.fields]))
-    stock_next = mark_rented(stock, added.select("item_id")).select(*[f.name for f in STOCK_UNITS.fields])
-    outcomes = add_orders(log)
-    rejects = decoded_orders(log).filter(~(F.col("decoded") & F.col("valid"))) \
-        .join(log.select("request_seq", "body"), "request_seq") \
-        .select("request_seq", "received_at", "body", "error", "errors")
-    return PlacedOrders(outcomes, rejects, headers_next, lines_next, stock_next)

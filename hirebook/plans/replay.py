@@ -1,15 +1,15 @@
 """Rebuilding every table by applying the whole request log in arrival order.
 
-Routes interact only through a few columns, so the interleaving is resolved as
-"last writer wins by ``request_seq``" per cell instead of request by request:
+Routes interact only through a few columns, so no step walks the log:
 
-* a close sees each line's status as set by the latest status update before it;
-* a unit's ``category`` ends as the latest of "rented by an order" and updates to it, and
-  its ``status`` as the latest of "released by a close" and updates to it;
+* a close counts its order's completed lines as of its own arrival: the stored count and the
+  sum of what earlier status updates changed;
+* each writer of a unit's cells (orders renting units, closes releasing them, status updates)
+  gives rows of one change log, and the latest row of a cell is its final value;
 * other updated cells take their latest update; deleted orders lose their lines.
 
-Every step is a join or an aggregate keyed by order, line or unit; nothing walks the log
-in a loop.
+The change log also gives the audit trail of stock units: a change is a row whose value
+differs from the row before it.
 """
 
 from __future__ import annotations
@@ -19,128 +19,131 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirebook.functions.validation import CLOSE_ACTIONS
+from hirebook.functions.prefix import REQUESTS, previous_in_order, sum_before
 from hirebook.plans import closing, orders, products, status_updates
-from hirebook.sources.tables import STOCK_UNITS
+from hirebook.plans.status_updates import Targets
 
-TARGETS = ["stock_units", "rental_orders", "rental_lines"]
+
+@dataclass
+class Requests:
+    """The log's requests, each decoded and judged by the rules of its route."""
+
+    orders: DataFrame
+    closes: DataFrame
+    products: DataFrame
+    updates: DataFrame
+
+
+def judged_requests(log: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> Requests:
+    return Requests(orders.judged_orders(log), closing.close_requests(log), products.decoded_products(log),
+                    status_updates.judged_updates(log, specs, tables))
+
+
+def updates_by_row(updates: DataFrame, table_name: str, table: DataFrame, key: str, targets: Targets) -> DataFrame:
+    """Accepted updates of a table's cells, with the ``key`` of each row they set."""
+    accepted = updates.filter(F.col("reason").isNull() & (F.col("target_table") == table_name))
+    found = accepted.filter(F.col("match_column") == key).withColumn(key, F.col("id_value"))
+    for match in sorted({m for t, _, m in targets if t == table_name and m != key}):
+        rows = table.select(key, F.col(match).alias("id_value")).distinct()
+        found = found.unionByName(accepted.filter(F.col("match_column") == match).join(rows, "id_value").select(found.columns))
+    return found.select(key, "request_seq", "received_at", F.col("target_column").alias("changed_column"), "new_value")
+
+
+def completed_since(closes: DataFrame, lines: DataFrame, updates: DataFrame, targets: Targets) -> DataFrame:
+    """Close requests with ``newly_completed``: completed lines of the order, less those stored as completed."""
+    line_rows = lines.select("order_id", "delivery_item_id", F.col("status").eqNullSafe("COMPLETED").alias("stored")) \
+        .dropDuplicates(["order_id", "delivery_item_id"])
+    changes = updates_by_row(updates, "rental_lines", lines, "delivery_item_id", targets) \
+        .filter(F.col("changed_column") == "status").join(line_rows, "delivery_item_id") \
+        .withColumn("done", F.col("new_value").eqNullSafe("COMPLETED"))
+    steps = previous_in_order(changes, ["order_id", "delivery_item_id"], "request_seq", REQUESTS, ["request_seq"], ["done"])
+    step = F.col("done").cast("int") - F.coalesce("previous_done", "stored").cast("int")
+    steps = steps.select("order_id", "request_seq", step.alias("step"), F.lit(None).cast("boolean").alias("decoded"))
+    known = closes.filter(F.col("order_id").isNotNull())
+    timeline = known.select("order_id", "request_seq", F.lit(0).alias("step"), "decoded").unionByName(steps.filter("step != 0"))
+    summed = sum_before(timeline, "order_id", "request_seq", REQUESTS, "step", "newly_completed").filter(F.col("decoded").isNotNull())
+    return closes.join(summed.select("request_seq", "newly_completed"), "request_seq", "left")
+
+
+def unit_changes(requests: Requests, closes: DataFrame, lines: DataFrame, stock: DataFrame, targets: Targets) -> DataFrame:
+    """Every value that a request gives a cell of a stock unit, changed or not."""
+    rented = orders.named_units(requests.orders).select(
+        "item_id", "request_seq", "received_at", F.lit("category").alias("changed_column"), F.lit("RENTED").alias("new_value"), "delivery_id")
+    # A close that finds no lines, such as a second DELETE, releases nothing.
+    released = closes.filter("lines_released > 0").join(lines.select("order_id", "item_id").distinct(), "order_id").select(
+        "item_id", "request_seq", "received_at", F.lit("status").alias("changed_column"), F.lit("AVAILABLE").alias("new_value"),
+        F.col("order_id").alias("delivery_id"))
+    updated = updates_by_row(requests.updates, "stock_units", stock, "item_id", targets).withColumn("delivery_id", F.lit(None).cast("string"))
+    return rented.unionByName(released).unionByName(updated)
+
+
+def with_latest(table: DataFrame, key: str, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """A table whose cells hold the value of their latest change."""
+    last = changes.groupBy(F.col(key).alias("_key")).agg(*[
+        F.max(F.when(F.col("changed_column") == c, F.struct("request_seq", "new_value"))).alias(f"_{c}") for c in columns])
+    return table.join(last, F.col(key) == F.col("_key"), "left").select(*[
+        (F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.new_value").cast(table.schema[c].dataType)).otherwise(F.col(c))
+         if c in columns else F.col(c)).alias(c) for c in table.columns])
+
+
+def unit_status_history(changes: DataFrame, stock: DataFrame) -> DataFrame:
+    """Every change of a stored unit's category or status to a different value, in ``request_seq`` order.
+
+    ``changes`` is what :func:`unit_changes` returns. A unit that most requests name is spread
+    over blocks of the log.
+    """
+    cells = stock.select("item_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("changed_column"), F.col(c).alias("stored")) for c in ("category", "status")])).alias("cell")) \
+        .select("item_id", "cell.*")
+    known = changes.join(cells, ["item_id", "changed_column"]).withColumn("earlier", F.lit(True))
+    steps = previous_in_order(known, ["item_id", "changed_column"], "request_seq", REQUESTS, ["request_seq"], ["new_value", "earlier"])
+    old = F.when(F.col("previous_earlier"), F.col("previous_new_value")).otherwise(F.col("stored"))
+    return steps.filter(~old.eqNullSafe(F.col("new_value"))).select(
+        "item_id", "request_seq", "changed_column", old.alias("old_value"), "new_value",
+        F.col("received_at").alias("changed_at"), "delivery_id")
 
 
 @dataclass
 class Replayed:
     outcomes: DataFrame
     tables: dict[str, DataFrame]
+    unit_changes: DataFrame
+
+
+def replay_requests(requests: Requests, headers: DataFrame, lines: DataFrame, stock: DataFrame,
+                    attributes: DataFrame, specs: DataFrame) -> Replayed:
+    """Outcomes, next tables and the change log of stock units after all requests."""
+    targets = status_updates.update_targets(specs)
+    stock_next = products.append_items(stock, products.add_products(requests.products, stock))
+    headers_next, lines_next = orders.next_orders(requests.orders, headers, lines)
+    counted = completed_since(requests.closes, lines_next, requests.updates, targets)
+    closes = closing.judge_closes(counted, closing.line_summary(lines_next))
+    deleted = closes.filter((F.col("outcome") == "ok") & (F.col("action") == "DELETE")).select("order_id").distinct()
+    changes = unit_changes(requests, closes, lines_next, stock_next, targets)
 
+    def updated(name: str, key: str, table: DataFrame) -> DataFrame:
+        columns = sorted({c for t, c, _ in targets if t == name and c in table.columns})
+        return with_latest(table, key, updates_by_row(requests.updates, name, table, key, targets), columns) if columns else table
 
-def _line_status_at_close(closes: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per close request and line of its order: the line's status just before the close."""
-    line_updates = changes.filter((F.col("target_table") == "rental_lines") & (F.col("target_column") == "status")
-                                  & (F.col("match_column") == "delivery_item_id")) \
-        .select(F.col("id_value").alias("delivery_item_id"), F.col("new_value").alias("upd_status"),
-                F.col("request_seq").alias("upd_seq"))
-    per_line = closes.select("request_seq", "order_id").join(
-        lines.select("order_id", "delivery_item_id", "status").dropDuplicates(["order_id", "delivery_item_id"]),
-        "order_id")
-    with_updates = per_line.join(line_updates, "delivery_item_id", "left") \
-        .filter(F.col("upd_seq").isNull() | (F.col("upd_seq") < F.col("request_seq")))
-    latest = with_updates.groupBy("request_seq", "order_id", "delivery_item_id").agg(
-        F.first("status").alias("status"),
-        F.max_by("upd_status", "upd_seq").alias("upd_status"), F.max("upd_seq").alias("upd_seq"))
-    return latest.select("request_seq", "order_id", "delivery_item_id",
-                         F.when(F.col("upd_seq").isNotNull(), F.col("upd_status")).otherwise(F.col("status"))
-                         .alias("status"))
-
-
-def _judge_closes_in_log(requests: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
-    valid = F.col("decoded") & F.col("action").isin(CLOSE_ACTIONS)
-    statuses = _line_status_at_close(requests.filter(valid), lines, changes)
-    summary = statuses.groupBy("request_seq").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count(F.when(F.col("status").eqNullSafe("COMPLETED"), F.lit(1))).alias("completed_count"))
-    first_delete = requests.filter(valid & (F.col("action") == "DELETE")).groupBy("order_id").agg(
-        F.min("request_seq").alias("first_delete_seq"))
-    judged = requests.join(first_delete, "order_id", "left").join(summary, "request_seq", "left")
-    deleted_before = F.coalesce(F.col("first_delete_seq") < F.col("request_seq"), F.lit(False))
-    seen = F.when(deleted_before, F.lit(0)).otherwise(F.coalesce("line_count", F.lit(0))).cast("long")
-    done = (seen > 0) & (F.col("completed_count") == F.col("line_count"))
-    outcome = (F.when(~F.col("decoded"), F.lit("decode"))
-               .when(~F.col("action").isin(CLOSE_ACTIONS), F.lit("invalid_action"))
-               .when((F.col("action") == "COMPLETED") & ~F.coalesce(done, F.lit(False)), F.lit("not_completed"))
-               .otherwise(F.lit("ok")))
-    return judged.select("request_seq", "order_id", "action", outcome.alias("outcome"),
-                         F.when(outcome == "ok", seen).otherwise(F.lit(0).cast("long")).alias("lines_released"))
-
-
-def _latest_cells(events: DataFrame) -> DataFrame:
-    """Per (key, column) the value of the latest event."""
-    return events.groupBy("key", "column").agg(F.max_by("value", "seq").alias("value"))
-
-
-def _apply_cells(table: DataFrame, key: str, cells: DataFrame) -> DataFrame:
-    columns = sorted({r.column for r in cells.select("column").distinct().collect()}
-                     & set(table.columns))
-    if not columns:
-        return table
-    per_key = cells.groupBy("key").agg(
-        *[F.max(F.when(F.col("column") == c, F.struct(F.col("value").alias("v")))).alias(f"_set_{c}")
-          for c in columns])
-    joined = table.join(per_key, table[key] == per_key["key"], "left")
-    return joined.select(*[
-        (F.when(F.col(f"_set_{c}").isNotNull(), F.col(f"_set_{c}.v").cast(table.schema[c].dataType))
-         .otherwise(F.col(c)) if c in columns else F.col(c)).alias(c)
-        for c in table.columns])
+    unit_columns = sorted({"category", "status"} | {c for t, c, _ in targets if t == "stock_units" and c in stock.columns})
+    tables = {
+        "rental_orders": updated("rental_orders", "delivery_id", headers_next),
+        "rental_lines": updated("rental_lines", "delivery_item_id", lines_next.join(deleted, "order_id", "left_anti").select(lines.columns)),
+        "stock_units": with_latest(stock_next, "item_id", changes, unit_columns),
+        "attribute_dict": attributes.unionByName(products.new_attributes(requests.products, attributes))}
+
+    def outcome(judged: DataFrame, route: str, detail) -> DataFrame:
+        return judged.select("request_seq", F.lit(route).alias("route"), (detail == "ok").alias("accepted"), detail.alias("detail"))
+
+    outcomes = outcome(requests.orders, "addOrder", F.coalesce("reason", F.lit("ok"))) \
+        .unionByName(outcome(closes, "updateOrder", F.col("outcome"))) \
+        .unionByName(outcome(requests.products, "addProduct", F.when(~F.col("decoded"), "decode").when(~F.col("valid"), "invalid").otherwise("ok"))) \
+        .unionByName(outcome(requests.updates, "genericStatusUpdate", F.coalesce("reason", F.lit("ok"))))
+    return Replayed(outcomes, tables, changes)
 
 
 def replay_request_log(log: DataFrame, headers: DataFrame, lines: DataFrame, stock: DataFrame,
                        attributes: DataFrame, specs: DataFrame) -> Replayed:
-    placed = orders.place_orders(log, headers, lines, stock)
-    new_lines = orders.new_lines(log)
-    received = products.receive_stock(log, stock, attributes)
-    tables = {"stock_units": received.stock_units, "rental_orders": placed.headers, "rental_lines": placed.lines}
-    judged_updates = status_updates.judged_updates(log, specs, tables)
-    changes = judged_updates.filter(F.col("reason").isNull())
-
-    close_requests = closing.close_requests(log).drop("received_at")
-    closes = _judge_closes_in_log(close_requests, placed.lines, changes)
-    ok = closes.filter(F.col("outcome") == "ok")
-    deleted = ok.filter(F.col("action") == "DELETE").select("order_id").distinct()
-
-    # A close that finds no lines, such as a second DELETE, releases nothing.
-    released = placed.lines.join(ok.filter("lines_released > 0").select("order_id", "request_seq"), "order_id") \
-        .groupBy("item_id").agg(F.max("request_seq").alias("seq"))
-    rented = new_lines.groupBy("item_id").agg(F.max("request_seq").alias("seq"))
-    stock_events = (
-        rented.select(F.col("item_id").alias("key"), F.lit("category").alias("column"),
-                      F.lit("RENTED").alias("value"), "seq")
-        .unionByName(released.select(F.col("item_id").alias("key"), F.lit("status").alias("column"),
-                                     F.lit("AVAILABLE").alias("value"), "seq"))
-        .unionByName(changes.filter((F.col("target_table") == "stock_units") & (F.col("match_column") == "item_id"))
-                     .select(F.col("id_value").alias("key"), F.col("target_column").alias("column"),
-                             F.col("new_value").alias("value"), F.col("request_seq").alias("seq"))))
-    stock_final = _apply_cells(received.stock_units.select(*[f.name for f in STOCK_UNITS.fields]),
-                               "item_id", _latest_cells(stock_events))
-
-    def updated(table: str, key: str, base: DataFrame) -> DataFrame:
-        events = changes.filter((F.col("target_table") == table) & (F.col("match_column") == key)).select(
-            F.col("id_value").alias("key"), F.col("target_column").alias("column"),
-            F.col("new_value").alias("value"), F.col("request_seq").alias("seq"))
-        return _apply_cells(base, key, _latest_cells(events))
-
-    lines_final = updated("rental_lines", "delivery_item_id",
-                          placed.lines.join(deleted, "order_id", "left_anti").select(*placed.lines.columns))
-    orders_final = updated("rental_orders", "delivery_id", placed.headers)
-
-    outcomes = (
-        placed.outcomes.select("request_seq", F.lit("addOrder").alias("route"), "accepted",
-                               F.coalesce("reason", F.lit("ok")).alias("detail"))
-        .unionByName(closes.select("request_seq", F.lit("updateOrder").alias("route"),
-                                   (F.col("outcome") == "ok").alias("accepted"), F.col("outcome").alias("detail")))
-        .unionByName(products.decoded_products(log).select(
-            "request_seq", F.lit("addProduct").alias("route"), (F.col("decoded") & F.col("valid")).alias("accepted"),
-            F.when(~F.col("decoded"), F.lit("decode")).when(~F.col("valid"), F.lit("invalid"))
-             .otherwise(F.lit("ok")).alias("detail")))
-        .unionByName(judged_updates.select(
-            "request_seq", F.lit("genericStatusUpdate").alias("route"), F.col("reason").isNull().alias("accepted"),
-            F.coalesce("reason", F.lit("ok")).alias("detail"))))
-    return Replayed(outcomes, {"rental_orders": orders_final, "rental_lines": lines_final,
-                               "stock_units": stock_final, "attribute_dict": received.attribute_dict})
+    """:func:`replay_requests` straight from a log; nothing runs until a result is used."""
+    tables = {"stock_units": stock, "rental_orders": headers, "rental_lines": lines}
+    return replay_requests(judged_requests(log, specs, tables), headers, lines, stock, attributes, specs)

@@ -25,6 +25,10 @@ UPDATE_SPEC_SCHEMA = T.StructType([
     T.StructField("match_column", T.StringType())])
 
 
+# What the update specs may set: (table, column, column that the id value is matched on).
+Targets = list[tuple[str, str, str]]
+
+
 def update_specs(specs: DataFrame) -> DataFrame:
     """The update spec in force per code (its first stored row), parsed or not.
 
@@ -62,21 +66,17 @@ def latest_changes(judged: DataFrame) -> DataFrame:
                 F.col("last.new_value").alias("new_value"), F.col("last.request_seq").alias("request_seq"))
 
 
-def _targets(specs: DataFrame) -> list[tuple[str, str, str]]:
+def update_targets(specs: DataFrame) -> Targets:
     """Distinct (table, column, match column) the update specs name (metadata only)."""
     rows = update_specs(specs).filter("parsed").select(
         "target_table", "target_column", "match_column").distinct().collect()
     return sorted({(r.target_table, r.target_column, r.match_column) for r in rows})
 
 
-def update_targets(specs: DataFrame) -> list[tuple[str, str, str]]:
-    return _targets(specs)
-
-
 def count_matches(changes: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Final changes with the number of target rows holding each id value."""
     counted = []
-    for table, match in sorted({(t, m) for t, _, m in _targets(specs) if t in tables}):
+    for table, match in sorted({(t, m) for t, _, m in update_targets(specs) if t in tables}):
         counts = tables[table].groupBy(F.col(match).alias("id_value")).agg(F.count(F.lit(1)).alias("rows_matched"))
         part = changes.filter((F.col("target_table") == table) & (F.col("match_column") == match))
         counted.append(part.join(counts, "id_value", "left"))
@@ -96,23 +96,27 @@ def apply_status_updates(log: DataFrame, specs: DataFrame, tables: dict[str, Dat
 
 
 def next_table(table_name: str, table: DataFrame, changes: DataFrame,
-               targets: list[tuple[str, str, str]]) -> DataFrame:
-    """A target table with its latest changes applied: one join per match column."""
+               targets: Targets) -> DataFrame:
+    """A target table with its latest changes applied.
+
+    Each match column brings its latest change of every column to the rows; of these the
+    one with the greatest ``request_seq`` stays, whatever column it matched on.
+    """
     mine = [(c, m) for t, c, m in targets if t == table_name and c in table.columns and m in table.columns]
-    result = table
+    result, found = table, {}
     for match in sorted({m for _, m in mine}):
-        cols = sorted({c for c, m in mine if m == match})
         keyed = changes.filter((F.col("target_table") == table_name) & (F.col("match_column") == match))
-        is_col = {c: F.col("target_column") == c for c in cols}
-        per_id = keyed.groupBy("id_value").agg(
-            *[F.max(F.when(is_col[c], F.col("new_value"))).alias(f"_v_{c}") for c in cols],
-            *[F.max(F.when(is_col[c], F.lit(True))).alias(f"_h_{c}") for c in cols])
-        joined = result.join(per_id, result[match] == per_id["id_value"], "left")
-        result = joined.select(*[
-            (F.when(F.col(f"_h_{c}"), F.col(f"_v_{c}").cast(table.schema[c].dataType)).otherwise(F.col(c))
-             if c in cols else F.col(c)).alias(c)
-            for c in table.columns])
-    return result
+        columns = sorted({c for c, m in mine if m == match})
+        per_id = keyed.groupBy(F.col("id_value").alias(f"_{match}")).agg(*[
+            F.max(F.when(F.col("target_column") == c, F.struct("request_seq", "new_value"))).alias(f"_{match}_{c}")
+            for c in columns])
+        result = result.join(per_id, F.col(match) == F.col(f"_{match}"), "left")
+        for c in columns:
+            found.setdefault(c, [F.lit(None).cast(per_id.schema[f"_{match}_{c}"].dataType)]).append(F.col(f"_{match}_{c}"))
+    last = {c: F.greatest(*changed) for c, changed in found.items()}
+    return result.select(*[
+        (F.when(last[c].isNotNull(), last[c]["new_value"].cast(table.schema[c].dataType)).otherwise(F.col(c)) if c in last
+         else F.col(c)).alias(c) for c in table.columns])
 
 
 @dataclass
@@ -122,10 +126,10 @@ class UpdatedTables:
     tables: dict[str, DataFrame]
 
 
-def update_tables(log: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> UpdatedTables:
-    judged = judged_updates(log, specs, tables)
+def update_tables(judged: DataFrame, specs: DataFrame, tables: dict[str, DataFrame]) -> UpdatedTables:
+    """Final changes, rejects and next tables of judged updates."""
     changes = latest_changes(judged)
-    targets = _targets(specs)
+    targets = update_targets(specs)
     next_tables = {name: next_table(name, df, changes, targets) for name, df in tables.items()}
     rejects = judged.filter(F.col("reason").isNotNull()).select("request_seq", "received_at", "code", "reason")
-    return UpdatedTables(apply_status_updates(log, specs, tables), rejects, next_tables)
+    return UpdatedTables(count_matches(changes, specs, tables), rejects, next_tables)

@@ -206,14 +206,34 @@ def decode_requests(log: DataFrame, route: str) -> DataFrame:
     return decoded.select("request_seq", "route", "received_at", "decoded", "error", f"_body_{route}.*")
 
 
-def typed_tables(log: DataFrame) -> dict[str, DataFrame]:
+# A password in the text of a body, whole or cut off, whatever its type.
+PASSWORD_TEXT = r'("password"\s*:\s*)("(?:[^"\\]|\\.)*"?|[^\s,}\]]*)'
+
+
+def without_password(body: Column) -> Column:
+    """A stored request body whose password is blank."""
+    return F.regexp_replace(body, PASSWORD_TEXT, '$1""')
+
+
+def typed_requests(log: DataFrame) -> DataFrame:
+    """Each request with its verdict and, in a column for each route, its typed body; without passwords.
+
+    Bodies are decoded once. Written as a table, it serves every job over the log.
+    """
+    decoded = decode_frame(log.select("request_seq", "route", "received_at", "body"), list(ROUTE_FIELDS))
+    bodies = [F.col(f"_body_{r}").dropFields("password") if ("password", STRING) in fields else F.col(f"_body_{r}")
+              for r, fields in ROUTE_FIELDS.items()]
+    return decoded.select("request_seq", "route", "received_at", without_password(F.col("body")).alias("body"), "error", "decoded",
+                          *[body.alias(route) for route, body in zip(ROUTE_FIELDS, bodies)])
+
+
+def typed_tables(typed: DataFrame) -> dict[str, DataFrame]:
     """One table of typed bodies for each route, and ``rejects`` with what does not decode and why."""
-    tables = {route: decode_requests(log, route).filter("decoded").drop("decoded", "error") for route in ROUTE_FIELDS}
-    undecoded = decode_frame(log.select("request_seq", "route", "received_at", "body"), list(ROUTE_FIELDS)).filter("not decoded")
-    return tables | {"rejects": undecoded.select("request_seq", "route", "received_at", "body", "error")}
+    tables = {route: typed.filter(F.col("decoded") & (F.col("route") == route)).select("request_seq", "route", "received_at", f"{route}.*")
+              for route in ROUTE_FIELDS}
+    return tables | {"rejects": typed.filter("not decoded").select("request_seq", "route", "received_at", "body", "error")}
 
 
 def ingest_requests(log: DataFrame) -> DataFrame:
     """One row per logged request: whether its body decodes by its route's schema."""
-    decoded = decode_frame(log.select("request_seq", "route", "body"), list(ROUTE_FIELDS))
-    return decoded.select("request_seq", "route", "decoded", "error")
+    return typed_requests(log).select("request_seq", "route", "decoded", "error")

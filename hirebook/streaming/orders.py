@@ -21,6 +21,11 @@ OUTCOMES = T.StructType([
     T.StructField("current_total", T.LongType()), T.StructField("placed_at", T.TimestampType())])
 
 
+REJECTS = T.StructType([
+    T.StructField("request_seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()), T.StructField("body", T.StringType())])
+
+
 @dataclass
 class StreamedOrders:
     outcomes: DataFrame
@@ -31,19 +36,15 @@ class StreamedOrders:
 
 def _place_batch(base: str):
     def place(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        commit_batch(orders.add_orders(batch), f"{base}/outcomes", batch_id)
-        headers = orders.new_headers(batch).drop("request_seq")
-        commit_batch(headers.select(*[F.col(f.name).cast(f.dataType) for f in RENTAL_ORDERS.fields]),
-                     f"{base}/headers", batch_id)
-        lines = orders.new_lines(batch).withColumn("declined_at", F.lit(None).cast("timestamp"))
-        commit_batch(lines.select(*[F.col(f.name).cast(f.dataType) for f in RENTAL_LINES.fields]),
-                     f"{base}/lines", batch_id)
-        rejects = orders.decoded_orders(batch).filter(~(F.col("decoded") & F.col("valid"))) \
-            .join(batch.select("request_seq", "body"), "request_seq") \
-            .select("request_seq", "received_at", "body", "error", "errors")
-        commit_batch(rejects, f"{base}/rejects", batch_id)
-        batch.unpersist()
+        judged = orders.judged_orders(batch).persist()  # decoded once for all that the batch commits
+        commit_batch(orders.add_orders(judged), f"{base}/outcomes", batch_id)
+        headers = orders.new_headers(judged)
+        commit_batch(headers.select(*[F.col(f.name).cast(f.dataType) for f in RENTAL_ORDERS.fields]), f"{base}/headers", batch_id)
+        lines = orders.new_lines(judged).withColumn("declined_at", F.lit(None).cast("timestamp"))
+        commit_batch(lines.select(*[F.col(f.name).cast(f.dataType) for f in RENTAL_LINES.fields]), f"{base}/lines", batch_id)
+        rejects = judged.filter("not accepted").join(batch.select("request_seq", "body"), "request_seq")
+        commit_batch(rejects.select("request_seq", "received_at", "reason", "body"), f"{base}/rejects", batch_id)
+        judged.unpersist()
     return place
 
 
@@ -60,23 +61,20 @@ def stream_orders(spark: SparkSession, log_path: str, state_dir: str | None = No
     query = (source.writeStream.foreachBatch(_place_batch(base))
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     run_to_end(query)
-    rejects_schema = T.StructType([
-        T.StructField("request_seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
-        T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
-        T.StructField("errors", T.ArrayType(T.StructType([T.StructField("field", T.StringType()),
-                                                          T.StructField("message", T.StringType())])))])
     return StreamedOrders(
         read_committed(spark, f"{base}/outcomes", OUTCOMES),
         read_committed(spark, f"{base}/headers", RENTAL_ORDERS),
         read_committed(spark, f"{base}/lines", RENTAL_LINES),
-        read_committed(spark, f"{base}/rejects", rejects_schema))
+        read_committed(spark, f"{base}/rejects", REJECTS))
 
 
-def placed_tables(placed: StreamedOrders, headers: DataFrame, lines: DataFrame,
-                  stock: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Next headers, lines and stock after the streamed orders (units on new lines RENTED)."""
-    stock_next = orders.mark_rented(stock, placed.lines.select("item_id")).drop("changed")
-    return headers.unionByName(placed.headers), lines.unionByName(placed.lines), stock_next
+def rented_units(placed: StreamedOrders, stock: DataFrame) -> DataFrame:
+    """The next stock table: every unit on a committed line is RENTED.
+
+    Marks come from the committed lines, each there once, so micro-batches merge exactly
+    once and a restart changes nothing.
+    """
+    return orders.mark_rented(stock, placed.lines.select("item_id")).drop("changed")
 
 
 ACCRUALS = T.StructType([
@@ -95,7 +93,7 @@ def stream_accruals(spark: SparkSession, log_path: str, state_dir: str | None =
     base = stream_dir(spark, "accruals", log_path, state_dir)
     source = read_stream(spark, "request_log", log_path, max_files_per_trigger) \
         .filter(F.col("route") == "addOrder")
-    totals = orders.add_orders(source).filter("accepted").groupBy("customer_id").agg(
+    totals = orders.add_orders(orders.judged_orders(source)).filter("accepted").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("line_count").alias("lines"),
         F.sum("generated_total").alias("generated_total"), F.sum("current_total").alias("current_total"))
     query = (totals.writeStream.outputMode("complete")

@@ -45,9 +45,9 @@ def test_allocation_continues_from_seed_and_across_requests(spark):
     body = lambda units: json.dumps({"name": "n", "new_sub_code": "saw", "category": "RENTED", "status": "DAMAGED",
                                      "description": "d", "brand": "x", "item_main_type": "saw", "units": units})
     log = _log(spark, [(1, "addProduct", body(2)), (2, "addProduct", body(0)), (3, "addProduct", body(1))])
-    got = sorted((r.request_seq, r.item_seq, r.item_code) for r in products.allocate_item_codes(log, stock).collect())
+    got = sorted((r.request_seq, r.item_seq, r.item_code) for r in products.allocate_item_codes(products.decoded_products(log), stock).collect())
     assert got == [(1, 9999, "XSA20259999"), (1, 10000, "XSA202510000"), (3, 10001, "XSA202510001")]
-    made = products.add_products(log, stock).collect()
+    made = products.add_products(products.decoded_products(log), stock).collect()
     assert {r.category for r in made} == {"DAMAGED"} and {r.sub_code for r in made} == {"saw"}
 
 
@@ -208,40 +208,29 @@ def test_release_is_idempotent(spark, sf001):
     assert once.exceptAll(twice).count() == 0
 
 
-def test_blocked_running_sum_equals_window(spark, monkeypatch):
+def test_blocked_running_sum_equals_window(spark):
     from pyspark.sql import Window
 
     from hirebook.functions import prefix
-    monkeypatch.setattr(prefix, "ROWS_PER_BLOCK", 7)
     # One busy key spread over many blocks, one sparse key, and zero values.
     rows = [("busy", i, (i * 7) % 5) for i in range(60)] + [("sparse", i, 1) for i in range(0, 60, 9)]
     df = spark.createDataFrame(rows, "k string, seq long, u long")
-    got = prefix.sum_before(df, "k", "seq", "u", "before")
+    got = prefix.sum_before(df, "k", "seq", 7, "u", "before")
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("before", F.coalesce(F.sum("u").over(w), F.lit(0)).cast("long"))
     assert sorted(got.collect()) == sorted(want.collect())
+    got = prefix.previous_in_order(df, ["k"], "seq", 7, ["seq"], ["u"])
+    want = df.withColumn("previous_u", F.lag("u").over(Window.partitionBy("k").orderBy("seq")))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
-def test_blocked_jobs_match_reference_with_small_blocks(spark, sf001, monkeypatch):
+def test_codes_match_reference_with_small_blocks(spark, sf001, monkeypatch):
     from hirebook import jobs
-    from hirebook.functions import prefix
-    from hirebook.reference_sql import reference_sql
-    from tests.compare import assert_same
-    monkeypatch.setattr(prefix, "ROWS_PER_BLOCK", 10)
-    sql = reference_sql()
-    for name in ["item_utilization", "allocate_item_codes"]:
-        assert_same(getattr(jobs, name)(spark, sf001), sql[name], sf001)
-
-
-def test_blocked_next_row_matches_reference_with_small_blocks(spark, sf001, odd, monkeypatch):
-    from hirebook import jobs
-    from hirebook.functions import prefix
+    from hirebook.plans import products as plan
     from hirebook.reference_sql import reference_sql
     from tests.compare import assert_same
-    monkeypatch.setattr(prefix, "ROWS_PER_BLOCK", 10)
-    sql = reference_sql()["idle_time_between_rentals"]
-    for tables in (sf001, odd):
-        assert_same(jobs.idle_time_between_rentals(spark, tables), sql, tables)
+    monkeypatch.setattr(plan, "REQUESTS", 10)
+    assert_same(jobs.allocate_item_codes(spark, sf001), reference_sql()["allocate_item_codes"], sf001)
 
 
 def test_attempt_between_two_codes_fails_but_stays(spark):

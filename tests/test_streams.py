@@ -66,9 +66,9 @@ def test_order_stream_survives_restart(spark, sf001, log_parts, scratch):
     _release(parts[2:], folder)
     placed = stream_orders.stream_orders(spark, folder, scratch, max_files_per_trigger=1)
     log = scan_table(spark, "request_log", sf001)
-    _same(placed.outcomes, orders.add_orders(log))
+    _same(placed.outcomes, orders.add_orders(orders.judged_orders(log)))
     _same(placed.lines.select("delivery_item_id", "order_id", "item_id", "generated_amount", "current_amount"),
-          orders.new_lines(log).select("delivery_item_id", "order_id", "item_id", "generated_amount",
+          orders.new_lines(orders.judged_orders(log)).select("delivery_item_id", "order_id", "item_id", "generated_amount",
                                        "current_amount"))
     # A rerun with nothing new repeats nothing.
     again = stream_orders.stream_orders(spark, folder, scratch, max_files_per_trigger=1)
@@ -78,7 +78,7 @@ def test_order_stream_survives_restart(spark, sf001, log_parts, scratch):
 def test_accrual_stream_equals_grouped_orders(spark, sf001, scratch):
     log_path = os.path.join(sf001, "request_log.parquet")
     streamed = stream_orders.stream_accruals(spark, log_path, scratch)
-    grouped = orders.add_orders(scan_table(spark, "request_log", sf001)).filter("accepted").groupBy(
+    grouped = orders.add_orders(orders.judged_orders(scan_table(spark, "request_log", sf001))).filter("accepted").groupBy(
         "customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("line_count").alias("lines"),
                            F.sum("generated_total").alias("generated_total"),
                            F.sum("current_total").alias("current_total"))
@@ -91,7 +91,7 @@ def test_close_stream_equals_batch_across_batches(spark, sf001, scratch):
     lines = scan_table(spark, "rental_lines", sf001)
     stock = scan_table(spark, "stock_units", sf001)
     streamed = stream_closing.stream_close_orders(spark, folder, lines, stock, scratch, max_files_per_trigger=1)
-    batch = closing.close_all(scan_table(spark, "request_log", sf001), lines, stock)
+    batch = closing.close_all(closing.close_orders(scan_table(spark, "request_log", sf001), lines), lines, stock)
     _same(streamed.outcomes, batch.outcomes)
     assert streamed.lines.count() == batch.lines.count()
     _same(streamed.stock_units.select("item_id", "status"), batch.stock_units.select("item_id", "status"))

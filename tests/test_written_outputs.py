@@ -30,7 +30,7 @@ def test_uploads_are_written_under_their_stored_names(spark, sf0001):
 def test_closing_stream_writes_its_next_tables(spark, sf0001):
     jobs.stream_close_orders(spark, sf0001)
     lines, stock = (scan_table(spark, name, sf0001) for name in ("rental_lines", "stock_units"))
-    batch = closing.close_all(scan_table(spark, "request_log", sf0001), lines, stock)
+    batch = closing.close_all(closing.close_orders(scan_table(spark, "request_log", sf0001), lines), lines, stock)
     folder = _written(spark, "stream_close_orders")
     assert spark.read.parquet(f"{folder}/rental_lines").count() == batch.lines.count()
     columns = ["item_id", "status"]
