@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirebook.functions.validation import CLOSE_ACTIONS
-from hirebook.operators import accounts, billing, catalog, orders as order_ops, request_log, stock
+from hirebook.operators import accounts, billing, catalog, orders as order_ops, planning, request_log, stock
 from hirebook.plans import account_log, closing, notifications, orders, products, registry, replay, status_updates
 from hirebook.sources import requests, sinks, uploads
 from hirebook.session import apply_defaults
@@ -105,6 +105,29 @@ def daily_accrual_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.daily_accrual_series(_t(spark, tables_dir).rental_lines, SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
+def monthly_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's bill by month; writes its positions."""
+    positions = planning.invoice_positions(_t(spark, tables_dir).rental_lines, AS_OF)
+    return planning.monthly_invoices(sinks.Output(spark, "monthly_invoices").write("positions", positions))
+
+
+# Planning -------------------------------------------------------------------------------
+
+def availability_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return planning.availability_calendar(t.stock_units, t.rental_lines, SERIES_FIRST_DAY, SERIES_LAST_DAY, AS_OF)
+
+
+def forecast_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals expected in the four weeks after the as-of time, by the weighting that did best on held-out weeks."""
+    t = _t(spark, tables_dir)
+    out = sinks.Output(spark, "forecast_rentals")
+    weekly = out.write("weekly_rentals", planning.weekly_rentals(t.rental_lines, t.stock_units, AS_OF))
+    errors = out.write("held_out_errors", planning.held_out_errors(weekly))
+    best = errors.orderBy("error", F.desc("decay")).first()
+    return planning.forecast_rentals(weekly, best.decay if best else 1.0)
+
+
 # Orders ---------------------------------------------------------------------------------
 
 def add_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

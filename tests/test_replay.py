@@ -9,6 +9,7 @@ import random
 import pytest
 
 from hirebook.plans import replay, status_updates
+from hirebook.sources.sinks import Output
 from hirebook.sources.tables import API_SPECS, ATTRIBUTE_DICT, RENTAL_LINES, RENTAL_ORDERS, REQUEST_LOG, STOCK_UNITS
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -95,7 +96,8 @@ def specs(spark):
 def test_replay_equals_a_plain_replay(spark, tables, specs, monkeypatch):
     monkeypatch.setattr(replay, "REQUESTS", 100)  # several blocks
     log = spark.createDataFrame(LOG, REQUEST_LOG)
-    requests = replay.Requests(**{route: rows.cache() for route, rows in vars(replay.judged_requests(log, specs, tables)).items()})
+    out = Output(spark, "test_replay")
+    requests = replay.Requests(**{route: out.write(route, rows) for route, rows in vars(replay.judged_requests(log, specs, tables)).items()})
     replayed = replay.replay_requests(requests, tables["rental_orders"], tables["rental_lines"], tables["stock_units"],
                                       table(spark, ATTRIBUTE_DICT, []), specs)
     units, lines, closes, history = one_by_one()
