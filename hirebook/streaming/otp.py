@@ -1,61 +1,80 @@
-"""Judging code attempts continuously, keeping each email's recent codes as expiring state.
-
-Rows may arrive up to three days after their event time, so an attempt is final only once
-the watermark (latest event time seen minus that delay) has passed it: by then every issue
-it could depend on has arrived. Finished attempts are judged and committed once; the state
-kept between batches is the attempts not yet final plus the issues any of them, or any
-later row, could still need (those within five minutes before the watermark). Older state
-is dropped. The result adds a provisional judgement of the attempts still waiting, which
-at the end of the input makes it equal to the batch judgement.
+"""Judging code attempts continuously, with recent codes in Spark's state store.
+
+A code lives for five minutes, so an attempt depends only on codes issued in its own stretch
+of five minutes and the one before. State is kept for each email and stretch: an issue goes to
+its own stretch and the next. It holds minutes of one email's events, however busy the email
+is, and an event-time timer removes it once no row for that stretch can still arrive.
+
+An attempt is judged as soon as it arrives, and again if a late issue changes its verdict; the
+latest verdict counts. Rows may arrive up to three days after their event time; later ones
+are left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hirebook.functions.timeutil import DAY_US
-from hirebook.operators.accounts import CODE_TTL_US, match_otp
-from hirebook.sources.sinks import commit_batch, latest_committed, read_committed
-from hirebook.sources.tables import OTP_EVENTS
+from hirebook.operators.accounts import CODE_TTL_US
 from hirebook.streaming.common import read_stream, run_to_end, stream_dir
 
-LATENESS_US = 3 * DAY_US
-VERDICTS = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("email", T.StringType()),
-    T.StructField("success", T.BooleanType()), T.StructField("issue_event_id", T.LongType())])
-PENDING = T.StructType(OTP_EVENTS.fields + [T.StructField("high_us", T.LongType())])
-
-
-def _judge_batch(base: str):
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept = latest_committed(spark, f"{base}/pending", PENDING)
-        previous_high = kept.agg(F.max("high_us")).collect()[0][0]
-        batch_high = batch.agg(F.max(F.unix_micros("ts"))).collect()[0][0]
-        high = max(h for h in (previous_high, batch_high, -(1 << 62)) if h is not None)
-        watermark = high - LATENESS_US
-        events = kept.drop("high_us").unionByName(batch.select(*OTP_EVENTS.fieldNames())).persist()
-        ts_us = F.unix_micros("ts")
-        final_attempts = events.filter((F.col("kind") == "attempt") & (ts_us <= watermark))
-        issues = events.filter(F.col("kind") == "issue")
-        commit_batch(match_otp(issues.unionByName(final_attempts)), f"{base}/verdicts", batch_id)
-        still = events.filter(((F.col("kind") == "attempt") & (ts_us > watermark))
-                              | ((F.col("kind") == "issue") & (ts_us > watermark - CODE_TTL_US)))
-        commit_batch(still.withColumn("high_us", F.lit(high).cast("long")), f"{base}/pending", batch_id)
-        events.unpersist()
-    return judge
+# An hour more than the promised three days, so that a row at the limit is still judged.
+LATENESS = "73 hours"
+VERDICTS = "event_id long, email string, success boolean, issue_event_id long, revision long"
+STATE = "revision long, event_id array<long>, issue array<boolean>, otp array<string>, us array<long>"
+EVENTS = ["event_id", "issue", "otp", "us"]
+
+
+def judged(events: pd.DataFrame) -> pd.DataFrame:
+    """Verdicts of the attempts among one email's events: the latest live code decides."""
+    in_order = events.sort_values(["us", "event_id"])
+    issues = in_order[in_order["issue"]].reset_index(drop=True)
+    # Positions, not ids, are merged: a missing value makes the column float, which rounds large ids.
+    places = pd.DataFrame({"us": issues["us"], "place": np.arange(len(issues))})
+    attempts = pd.merge_asof(in_order[~in_order["issue"]], places, on="us", tolerance=CODE_TTL_US - 1)
+    found = attempts["place"].fillna(-1).astype("int64").tolist()
+    codes, ids = issues["otp"].tolist(), issues["event_id"].tolist()
+    success = [i >= 0 and bool(otp) and otp == codes[i] for otp, i in zip(attempts["otp"], found)]
+    return pd.DataFrame({"event_id": attempts["event_id"], "success": np.array(success, bool),
+                         "issue_event_id": pd.array([ids[i] if i >= 0 else None for i in found], dtype="Int64")})
+
+
+def judge_stretch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add rows to the events of one email and stretch; give new and changed verdicts."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    revision, *columns = state.get if state.exists else (0, [], [], [], [])
+    known = pd.DataFrame(dict(zip(EVENTS, columns))).astype({"event_id": "int64", "issue": "bool", "otp": "object", "us": "int64"})
+    events = pd.concat([known, *(frame[EVENTS] for frame in frames)], ignore_index=True)
+    before = set(judged(known).itertuples(index=False, name=None))
+    verdicts = judged(events)
+    changed = np.array([row not in before for row in verdicts.itertuples(index=False, name=None)], bool)
+    state.update((revision + 1, *(events[c].tolist() for c in EVENTS)))
+    state.setTimeoutTimestamp(int((key[1] + 1) * CODE_TTL_US // 1000))
+    yield verdicts[changed].assign(email=key[0], revision=revision + 1)[["event_id", "email", "success", "issue_event_id", "revision"]]
 
 
 def stream_otp(spark: SparkSession, events_path: str, state_dir: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    base = stream_dir(spark, "otp", events_path, state_dir)
-    source = read_stream(spark, "otp_events", events_path, max_files_per_trigger)
-    query = (source.writeStream.foreachBatch(_judge_batch(base))
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    """One verdict for each attempt, equal to the batch judgement of the same events."""
+    base = stream_dir(spark, "otp_verdicts", events_path, state_dir)
+    us = F.unix_micros("ts")
+    issue = F.col("kind") == "issue"
+    own = F.floor(us / CODE_TTL_US)
+    events = read_stream(spark, "otp_events", events_path, max_files_per_trigger).withWatermark("ts", LATENESS) \
+        .select("event_id", "email", issue.alias("issue"), "otp", us.alias("us"), "ts",
+                F.explode(F.when(issue, F.array(own, own + 1)).otherwise(F.array(own))).alias("stretch"))
+    verdicts = events.groupBy("email", "stretch").applyInPandasWithState(
+        judge_stretch, VERDICTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    query = (verdicts.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start(f"{base}/verdicts"))
     run_to_end(query)
-    final = read_committed(spark, f"{base}/verdicts", VERDICTS)
-    waiting = latest_committed(spark, f"{base}/pending", PENDING).drop("high_us")
-    provisional = match_otp(waiting)
-    return final.unionByName(provisional)
+    latest = spark.read.schema(VERDICTS).parquet(f"{base}/verdicts").groupBy("event_id", "email").agg(
+        F.max_by(F.struct("success", "issue_event_id"), "revision").alias("last"))
+    return latest.select("event_id", "email", "last.success", "last.issue_event_id")

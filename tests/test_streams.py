@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hirebook.operators import accounts
 from hirebook.plans import closing, orders, status_updates
 from hirebook.sources.requests import ingest_requests
-from hirebook.sources.tables import scan_table
+from hirebook.sources.tables import OTP_EVENTS, scan_table
 from hirebook.streaming import closing as stream_closing
 from hirebook.streaming import ingest as stream_ingest
 from hirebook.streaming import orders as stream_orders
@@ -107,8 +108,26 @@ def test_status_update_stream_equals_batch(spark, sf001, scratch):
     _same(streamed.changes, batch)
 
 
-def test_code_stream_equals_batch_with_late_rows(spark, sf001, scratch):
+def test_code_stream_equals_batch_with_late_rows_and_a_restart(spark, sf001, scratch):
     folder, parts = _split(os.path.join(sf001, "otp_events.parquet"), "event_id", 4)
-    _release(parts, folder)
+    _release(parts[:2], folder)
+    assert stream_otp.stream_otp(spark, folder, scratch, max_files_per_trigger=1).count() > 0
+    _release(parts[2:], folder)
     streamed = stream_otp.stream_otp(spark, folder, scratch, max_files_per_trigger=1)
     _same(streamed, accounts.match_otp(scan_table(spark, "otp_events", sf001)))
+    # Old codes leave the state: only stretches of the last three days are left.
+    state = spark.read.format("statestore").load(f"{scratch}/checkpoint")
+    last = scan_table(spark, "otp_events", sf001).agg(F.unix_micros(F.max("ts"))).first()[0]
+    assert 0 < state.count() and state.agg(F.min("key.stretch")).first()[0] * accounts.CODE_TTL_US > last - 80 * 3_600_000_000
+
+
+def test_late_code_changes_a_verdict(spark, scratch):
+    minute = lambda m: dt.datetime(2025, 5, 1, 12, m, tzinfo=dt.timezone.utc)
+    events = [(1, "issue", "a@b.c", "111111", minute(1)), (2, "attempt", "a@b.c", "222222", minute(5)), (3, "issue", "a@b.c", "222222", minute(4))]
+    folder = tempfile.mkdtemp(prefix="hirebook-stream-src-")
+    verdicts = []
+    for i, part in enumerate((events[:2], events[2:])):
+        spark.createDataFrame(part, OTP_EVENTS).coalesce(1).write.mode("append").parquet(folder)
+        verdicts.append(tuple(stream_otp.stream_otp(spark, folder, scratch).first()))
+    assert verdicts == [(2, "a@b.c", False, 1), (2, "a@b.c", True, 3)]
+
