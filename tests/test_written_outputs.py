@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from hirebook import jobs
 from hirebook.plans import closing
 from hirebook.session import checkpoint_root
+from hirebook.sources import requests, uploads
 from hirebook.sources.tables import scan_table
 from tests.compare import rows_of
 
@@ -27,6 +32,43 @@ def test_uploads_are_written_under_their_stored_names(spark, sf0001):
             assert f.read() == bytes(r["content"])
 
 
+def test_uploads_that_would_share_a_name_are_refused(spark, scratch):
+    uploads_of_one_name = spark.range(10_001).selectExpr("id as upload_id", "'a.txt' as file_name", "cast('x' as binary) as content")
+    with pytest.raises(FileExistsError):
+        uploads.write_uploads(uploads_of_one_name, scratch)
+    assert os.listdir(scratch) == []
+
+
+def test_orders_are_written_with_the_stock_they_rent(spark, sf0001):
+    placed = jobs.add_orders(spark, sf0001)
+    folder = _written(spark, "add_orders")
+    accepted = placed.filter("accepted")
+    read = lambda name: spark.read.parquet(f"{folder}/{name}")
+    assert read("rental_orders_added").count() == accepted.count()
+    assert read("rental_lines_added").count() == accepted.agg({"line_count": "sum"}).first()[0]
+    assert read("rejects").count() == placed.count() - accepted.count()
+    named = read("rental_lines_added").select("item_id").distinct()
+    rented = read("stock_units").join(named, "item_id", "left_semi")
+    assert rented.count() > 0 and rented.filter("category != 'RENTED'").count() == 0
+
+
+def test_no_password_is_written(spark, sf0001):
+    """The passwords are those of the test tables' invented sign-ups."""
+    jobs.ingest_requests(spark, sf0001)
+    folder = _written(spark, "ingest_requests")
+    log = scan_table(spark, "request_log", sf0001)
+    sent = [r[0] for r in log.selectExpr("get_json_object(body, '$.password')").distinct().collect() if r[0]]
+    assert sent and "password" not in spark.read.parquet(f"{folder}/register").columns
+    bodies = "\n".join(r.body or "" for r in spark.read.parquet(f"{folder}/requests").select("body").collect())
+    assert not [password for password in sent if json.dumps(password) in bodies]
+
+
+@pytest.mark.parametrize("body", ['{"password": "made\\"up", "email": "e"}', '{"email": "e", "password":"madeup', '{"password": 123456}'])
+def test_passwords_are_blanked_in_whole_and_broken_bodies(spark, body):
+    (row,) = spark.createDataFrame([(body,)], "body string").select(requests.without_password(F.col("body")).alias("body")).collect()
+    assert "made" not in row.body and "123" not in row.body and '"password"' in row.body
+
+
 def test_closing_stream_writes_its_next_tables(spark, sf0001):
     jobs.stream_close_orders(spark, sf0001)
     lines, stock = (scan_table(spark, name, sf0001) for name in ("rental_lines", "stock_units"))
