@@ -2,7 +2,8 @@
 
 The order column is cut into blocks of a fixed width, so a row's block follows from the row
 alone. Work inside a block is a window of one task; what crosses a block's border comes
-from a table with one row per key and block.
+from a table with one row per key and block. Rows without a key have no order to be in and
+are left out.
 """
 
 from __future__ import annotations
