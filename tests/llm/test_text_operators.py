@@ -214,6 +214,22 @@ def test_neighbours_equal_brute_force(spark):
     assert [tuple(r)[:3] for r in got] == want
 
 
+def test_graph_search_finds_nearly_all_neighbours(spark):
+    # Stretches of 32 among 2,000 vectors leave most neighbours to the rounds and the search.
+    vectors = np.random.default_rng(5).normal(size=(2000, 16))
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, near string")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, stretch=32).collect()
+    found = {(r["query_id"], r["vec_id"]) for r in got}
+    want = {(q, int(i)) for q in range(0, 2000, 50) for i in np.argsort(np.linalg.norm(vectors - vectors[q], axis=1))[1:11]}
+    assert len(got) == 400 and len(found & want) >= 0.95 * len(want)
+
+
+def test_no_vectors_and_one_vector_have_no_neighbours(spark):
+    for rows in ([], [(20, [1.0, 2.0])], [(20, None)]):
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        assert neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).count() == 0
+
+
 def test_search_goes_on_while_it_finds_closer_vectors(spark):
     # Each vector is linked to the next one only, so the search has to walk along the whole line.
     nodes = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(9)], "node long, embedding array<double>")
