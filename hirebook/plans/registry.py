@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirebook.functions.predicates import OPERATORS, FilterError, apply_filters, column_type, predicate
+from hirebook.sources.sinks import Output
 
 
 def parse_api_specs(specs: DataFrame) -> DataFrame:
@@ -103,24 +104,27 @@ def named_query(spark: SparkSession, registry: DataFrame, specs: DataFrame, tabl
 def paginate(df: DataFrame, order_by: list[str], limit: str | None, offset: str | None) -> DataFrame:
     """One page of a totally ordered table, with each row's 1-based position in the order.
 
-    A bounded page is a top-k (sort, offset and limit plan as one bounded step). Without a
-    limit the rest of the table is returned with positions from a distributed sort: each
-    sorted partition's rows are counted, and a row's position is the rows in earlier
-    partitions plus its place in its own.
+    The table is sorted into ranges and written once. A row's position is the number of rows
+    in earlier ranges plus its place in its own, so only the ranges that hold the page are
+    read again, however deep it lies.
     """
-    skip = _page_bound(offset, "page") or 0
-    keep = _page_bound(limit, "limit")
+    skip, keep = _page_bound(offset, "page") or 0, _page_bound(limit, "limit")
+    # These ids hold the number of the range above the lowest 33 bits, and the place in it below.
+    in_order = df.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id())
+    stored = Output(df.sparkSession, "paginate").write("in_order", in_order)
+    counts = stored.groupBy(F.shiftright("_row", 33).alias("_range")).agg(F.count("*").alias("_rows"))
+    # One row for each range, so a single window over all of them stays small.
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    ranges = counts.withColumn("_before", before).filter(F.col("_before") + F.col("_rows") > skip)
+    position = F.col("_before") + F.col("_row").bitwiseAND((1 << 33) - 1) + 1
+    wanted = position > skip
     if keep is not None:
-        top = page(df, order_by, limit, offset)
-        w = Window.orderBy(*order_by)
-        return top.withColumn("position", (F.row_number().over(w) + F.lit(skip)).cast("long"))
-    spark = df.sparkSession
-    sorted_df = df.orderBy(*order_by)
-    schema = sorted_df.schema
-    indexed = sorted_df.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    from pyspark.sql import types as T
-    out = spark.createDataFrame(indexed, T.StructType(schema.fields + [T.StructField("position", T.LongType())]))
-    return out.filter(F.col("position") > skip)
+        ranges = ranges.filter(F.col("_before") < skip + keep)
+        wanted &= position <= skip + keep
+    first, last = ranges.agg(F.min("_range"), F.max("_range")).first()
+    held = F.lit(False) if first is None else F.col("_row").between(first << 33, (last + 1 << 33) - 1)
+    rows = stored.filter(held).withColumn("_range", F.shiftright("_row", 33)).join(ranges, "_range")
+    return rows.filter(wanted).select(*df.columns, position.alias("position"))
 
 
 def latest_row(df: DataFrame, column: str, value: str, order_column: str, tie_breaks: list[str]) -> DataFrame:

@@ -99,6 +99,21 @@ def test_page_is_a_row_offset(spark):
         registry.paginate(ids, ["item_id"], "-1", "")
 
 
+def test_pages_cross_the_ranges_of_a_sorted_table(spark):
+    ids = spark.range(200).select(F.col("id").alias("item_id")).repartition(5)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for limit, offset in (("60", "20"), ("", "150"), ("5", "198"), ("5", "200"), ("0", "3")):
+            got = sorted(tuple(r) for r in registry.paginate(ids, ["item_id"], limit, offset).collect())
+            end = 200 if limit == "" else min(200, int(offset) + int(limit))
+            assert got == [(i, i + 1) for i in range(int(offset), end)]
+    finally:
+        spark.conf.set(setting, before)
+    assert registry.paginate(ids.filter("false"), ["item_id"], "5", "").count() == 0
+
+
 def test_filter_values_are_literals(spark, sf001):
     stock = scan_table(spark, "stock_units", sf001)
     specs = spark.createDataFrame([("stock", "api", '{"key": "brand", "condition": "="}')], API_SPECS)
