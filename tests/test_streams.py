@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -131,3 +132,15 @@ def test_late_code_changes_a_verdict(spark, scratch):
         verdicts.append(tuple(stream_otp.stream_otp(spark, folder, scratch).first()))
     assert verdicts == [(2, "a@b.c", False, 1), (2, "a@b.c", True, 3)]
 
+
+def test_many_emails_are_judged_in_reasonable_time(spark, scratch):
+    """Invented events: each email gets one code and tries it a minute later. The limit is several times what is needed."""
+    events = spark.range(40_000).selectExpr(
+        "id as event_id", "if(id % 2 = 0, 'issue', 'attempt') as kind", "concat('made.up', id div 2, '@site.test') as email",
+        "if(id % 6 = 5, '000000', '123456') as otp", "timestamp_micros(1750000000000000 + id * 1000000 + if(id % 2 = 0, 0, 60000000)) as ts")
+    folder = tempfile.mkdtemp(prefix="hirebook-stream-src-")
+    events.write.mode("append").parquet(folder)
+    start = time.monotonic()
+    streamed = stream_otp.stream_otp(spark, folder, scratch)
+    assert time.monotonic() - start < 100
+    _same(streamed, accounts.match_otp(events))
