@@ -88,24 +88,29 @@ def item_utilization(stock: DataFrame, lines: DataFrame, window_start, window_en
         rented_seconds.alias("rented_seconds"), (rented_seconds / window_seconds).alias("utilization"))
 
 
-# Lines are matched within (unit, time bucket); a line is present in every bucket its span
-# touches, up to the unit's latest start, and each pair is kept only in the bucket of the
+# Lines are matched within (unit, time bucket); a line is present in every bucket that its span
+# touches and a line of the unit starts in, and each pair is kept only in the bucket of the
 # later start, so a pair is emitted once and candidates are limited to lines active in the
-# same bucket rather than every pair of lines on a unit.
+# same bucket rather than every pair of lines on a unit. Long rentals are not copied into
+# the many weeks in which nothing else starts.
 BUCKET_US = 7 * 86_400_000_000
 
 
+def in_start_buckets(spans: DataFrame) -> DataFrame:
+    """Each span once for every ``bucket`` that it touches and that a span of its unit starts in."""
+    first = F.floor(F.col("s") / BUCKET_US)
+    starts = spans.groupBy("item_id").agg(F.collect_set(first).alias("starts"))
+    touched = F.filter("starts", lambda b: (b >= first) & (F.col("e").isNull() | (b <= F.floor((F.col("e") - 1) / BUCKET_US))))
+    return spans.join(starts, "item_id").withColumn("bucket", F.explode(touched)).drop("starts")
+
+
 def double_booked_items(lines: DataFrame, as_of) -> DataFrame:
     spans = billing.resolve_dates(distinct_lines(lines), as_of) \
         .filter(F.col("item_id").isNotNull() & (F.col("item_id") != "")) \
         .select("delivery_item_id", "order_id", "item_id",
                 F.unix_micros("placed").alias("s"), F.unix_micros("returned").alias("e")) \
         .filter(F.col("e").isNull() | (F.col("e") > F.col("s")))
-    last_start = spans.groupBy("item_id").agg(F.max("s").alias("last_s"))
-    bounded = spans.join(last_start, "item_id")
-    reach = F.least(F.coalesce(F.col("e") - 1, F.col("last_s")), F.col("last_s"))
-    buckets = bounded.filter(reach >= F.col("s")).withColumn("bucket", F.explode(F.sequence(
-        F.floor(F.col("s") / BUCKET_US), F.floor(reach / BUCKET_US))))
+    buckets = in_start_buckets(spans)
     a = buckets.select([F.col(c).alias(f"a_{c}") for c in buckets.columns])
     b = buckets.select([F.col(c).alias(f"b_{c}") for c in buckets.columns])
     pairs = a.join(b, (F.col("a_item_id") == F.col("b_item_id")) & (F.col("a_bucket") == F.col("b_bucket"))

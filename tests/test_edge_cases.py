@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hirebook.operators import stock as stock_ops
 from hirebook.functions.codes import item_code
 from hirebook.operators import accounts, catalog, orders as order_ops
 from hirebook.operators.billing import order_completion
@@ -270,3 +271,10 @@ def test_text_after_the_object_is_rejected(spark, body, decodes):
 def test_export_keeps_null_fields_that_are_always_present(spark, sf0001):
     rows = sinks.export_results_json(spark.read.parquet(os.path.join(sf0001, "rental_lines.parquet")).withColumn("inventory_id", F.lit(None).cast("string"))).collect()
     assert rows and all(json.loads(r["json"])["inventory_id"] is None for r in rows)
+
+
+def test_a_long_rental_is_compared_only_where_its_unit_starts_another(spark):
+    week = stock_ops.BUCKET_US
+    spans = spark.createDataFrame([("u", 0, None), ("u", 50 * week, 51 * week), ("v", 0, 60 * week)], "item_id string, s long, e long")
+    got = sorted((r.item_id, r.s, r.bucket) for r in stock_ops.in_start_buckets(spans).collect())
+    assert got == [("u", 0, 0), ("u", 0, 50), ("u", 50 * week, 50), ("v", 0, 0)]
