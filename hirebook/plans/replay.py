@@ -44,7 +44,7 @@ def updates_by_row(updates: DataFrame, table_name: str, table: DataFrame, key: s
     accepted = updates.filter(F.col("reason").isNull() & (F.col("target_table") == table_name))
     found = accepted.filter(F.col("match_column") == key).withColumn(key, F.col("id_value"))
     for match in sorted({m for t, _, m in targets if t == table_name and m != key}):
-        rows = table.select(key, F.col(match).alias("id_value")).distinct()
+        rows = table.select(key, F.col(match).alias("id_value")).distinct().hint("merge")
         found = found.unionByName(accepted.filter(F.col("match_column") == match).join(rows, "id_value").select(found.columns))
     return found.select(key, "request_seq", "received_at", F.col("target_column").alias("changed_column"), "new_value")
 
@@ -90,11 +90,12 @@ def unit_status_history(changes: DataFrame, stock: DataFrame) -> DataFrame:
     """Every change of a stored unit's category or status to a different value, in ``request_seq`` order.
 
     ``changes`` is what :func:`unit_changes` returns. A unit that most requests name is spread
-    over blocks of the log.
+    over blocks of the log. Stored units are joined by sorting: their file is so well packed that
+    Spark would take them for a small table and send all of them through the driver.
     """
     cells = stock.select("item_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("changed_column"), F.col(c).alias("stored")) for c in ("category", "status")])).alias("cell")) \
-        .select("item_id", "cell.*")
+        .select("item_id", "cell.*").hint("merge")
     known = changes.join(cells, ["item_id", "changed_column"]).withColumn("earlier", F.lit(True))
     steps = previous_in_order(known, ["item_id", "changed_column"], "request_seq", REQUESTS, ["request_seq"], ["new_value", "earlier"])
     old = F.when(F.col("previous_earlier"), F.col("previous_new_value")).otherwise(F.col("stored"))
@@ -117,7 +118,7 @@ def replay_requests(requests: Requests, headers: DataFrame, lines: DataFrame, st
     stock_next = products.append_items(stock, products.add_products(requests.products, stock))
     headers_next, lines_next = orders.next_orders(requests.orders, headers, lines)
     counted = completed_since(requests.closes, lines_next, requests.updates, targets)
-    closes = closing.judge_closes(counted, closing.line_summary(lines_next))
+    closes = closing.judge_closes(counted, closing.line_summary(lines_next).hint("merge"))
     deleted = closes.filter((F.col("outcome") == "ok") & (F.col("action") == "DELETE")).select("order_id").distinct()
     changes = unit_changes(requests, closes, lines_next, stock_next, targets)
 

@@ -121,3 +121,15 @@ def test_latest_update_wins_whatever_it_matches_on(spark, tables, specs):
     updated = status_updates.update_tables(judged, specs, tables).tables["stock_units"]
     assert {r.item_id: r.status for r in updated.filter("item_id < 'u4' and length(item_id) = 2").collect() if r.item_id in ("u0", "u1", "u2", "u3")} == {
         "u0": "second", "u1": "second", "u2": "fourth", "u3": "third"}
+
+
+def test_stored_units_are_not_sent_through_the_driver(spark, tables, capsys):
+    stock = Output(spark, "test_replay").write("stock_units", tables["stock_units"])
+    changes = spark.createDataFrame([("u0", 1, T0, "status", "new", None)],
+                                    "item_id string, request_seq long, received_at timestamp, changed_column string, new_value string, delivery_id string")
+    history = replay.unit_status_history(changes, stock)
+    assert history.count() == 1
+    capsys.readouterr()
+    history.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
