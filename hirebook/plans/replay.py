@@ -14,6 +14,7 @@ differs from the row before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -111,14 +112,17 @@ class Replayed:
     unit_changes: DataFrame
 
 
-def replay_requests(requests: Requests, headers: DataFrame, lines: DataFrame, stock: DataFrame,
-                    attributes: DataFrame, specs: DataFrame) -> Replayed:
-    """Outcomes, next tables and the change log of stock units after all requests."""
+def replay_requests(requests: Requests, headers: DataFrame, lines: DataFrame, stock: DataFrame, attributes: DataFrame,
+                    specs: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> Replayed:
+    """Outcomes, next tables and the change log of stock units after all requests.
+
+    ``keep`` may store a table that several results need, under a name, and return the stored one.
+    """
     targets = status_updates.update_targets(specs)
     stock_next = products.append_items(stock, products.add_products(requests.products, stock))
     headers_next, lines_next = orders.next_orders(requests.orders, headers, lines)
     counted = completed_since(requests.closes, lines_next, requests.updates, targets)
-    closes = closing.judge_closes(counted, closing.line_summary(lines_next).hint("merge"))
+    closes = keep("close_outcomes", closing.judge_closes(counted, closing.line_summary(lines_next).hint("merge")))
     deleted = closes.filter((F.col("outcome") == "ok") & (F.col("action") == "DELETE")).select("order_id").distinct()
     changes = unit_changes(requests, closes, lines_next, stock_next, targets)
 

@@ -133,3 +133,19 @@ def test_stored_units_are_not_sent_through_the_driver(spark, tables, capsys):
     history.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_closes_are_judged_once_for_all_results(spark, tables, specs):
+    """Without its closes, a log of closes alone has no outcome and changes no unit."""
+    log = spark.createDataFrame([request for request in LOG if request[1] == "updateOrder"], REQUEST_LOG)
+    kept = []
+
+    def keep_none(name, table):
+        kept.append((name, table.count()))
+        return table.limit(0)
+
+    replayed = replay.replay_requests(replay.judged_requests(log, specs, tables), tables["rental_orders"], tables["rental_lines"],
+                                      tables["stock_units"], table(spark, ATTRIBUTE_DICT, []), specs, keep_none)
+    assert kept == [("close_outcomes", log.count())]
+    assert replayed.outcomes.isEmpty() and replayed.unit_changes.isEmpty()
+    assert replayed.tables["rental_lines"].count() == tables["rental_lines"].count()
