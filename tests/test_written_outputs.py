@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from hirebook import jobs
 from hirebook.plans import closing
-from hirebook.session import checkpoint_root
-from hirebook.sources import requests, uploads
+from hirebook.sources import requests, sinks, uploads
 from hirebook.sources.tables import scan_table
 from tests.compare import rows_of
 
 
+@pytest.fixture(autouse=True)
+def own_output_folder(monkeypatch, scratch):
+    """Each test sees only what its own job writes."""
+    monkeypatch.setattr(sinks, "output_root", lambda spark: scratch)
+
+
 def _written(spark, job: str) -> str:
-    (folder,) = glob.glob(f"{checkpoint_root(spark)}/hirebook/tables/{job}/*")
+    (folder,) = glob.glob(f"{sinks.output_root(spark)}/hirebook/tables/{job}/*")
     return folder
 
 
